@@ -1,0 +1,108 @@
+"""Each analysis against its plain-SQL statement, run by DuckDB on the same files."""
+
+import pytest
+
+from orderlens import jobs
+from orderlens.operators import latest
+from orderlens.plans import (
+    customers,
+    delivery,
+    exploration,
+    geography,
+    money,
+    payments,
+    places,
+    products,
+    quality,
+    reviews,
+    sellers,
+    trends,
+)
+from tests.oracle import assert_same_rows, run_sql
+
+CASES = {
+    "column_profile": (jobs.column_profile, exploration.COLUMN_PROFILE_SQL),
+    "order_time_range": (jobs.order_time_range, exploration.ORDER_TIME_RANGE_SQL),
+    "customer_coverage": (jobs.customer_coverage, exploration.CUSTOMER_COVERAGE_SQL),
+    "orders_by_year": (jobs.orders_by_year, trends.ORDERS_BY_YEAR_SQL),
+    "orders_by_month": (jobs.orders_by_month, trends.ORDERS_BY_MONTH_SQL),
+    "orders_by_daypart": (jobs.orders_by_daypart, trends.ORDERS_BY_DAYPART_SQL),
+    "weekday_hour_heatmap": (jobs.weekday_hour_heatmap, trends.WEEKDAY_HOUR_HEATMAP_SQL),
+    "daily_orders_moving_average": (jobs.daily_orders_moving_average, trends.DAILY_ORDERS_MOVING_AVERAGE_SQL),
+    "monthly_orders_by_state": (jobs.monthly_orders_by_state, geography.MONTHLY_ORDERS_BY_STATE_SQL),
+    "customers_by_state": (jobs.customers_by_state, geography.CUSTOMERS_BY_STATE_SQL),
+    "state_order_share": (jobs.state_order_share, geography.STATE_ORDER_SHARE_SQL),
+    "monthly_growth_by_state": (jobs.monthly_growth_by_state, geography.MONTHLY_GROWTH_BY_STATE_SQL),
+    "zip_centroids": (jobs.zip_centroids, places.ZIP_CENTROIDS_SQL),
+    "canonical_city_per_zip": (jobs.canonical_city_per_zip, places.CANONICAL_CITY_PER_ZIP_SQL),
+    "seller_city_normalization": (jobs.seller_city_normalization, places.SELLER_CITY_NORMALIZATION_SQL),
+    "payment_growth": (jobs.payment_growth, money.PAYMENT_GROWTH_SQL),
+    "payments_by_state": (jobs.payments_by_state, money.PAYMENTS_BY_STATE_SQL),
+    "freight_by_state": (jobs.freight_by_state, money.FREIGHT_BY_STATE_SQL),
+    "freight_price_ratio_by_state": (jobs.freight_price_ratio_by_state, money.FREIGHT_PRICE_RATIO_BY_STATE_SQL),
+    "order_value_by_state": (jobs.order_value_by_state, money.ORDER_VALUE_BY_STATE_SQL),
+    "payment_reconciliation": (jobs.payment_reconciliation, money.PAYMENT_RECONCILIATION_SQL),
+    "delivery_times": (jobs.delivery_times, delivery.DELIVERY_TIMES_SQL),
+    "freight_extremes": (jobs.freight_extremes, delivery.FREIGHT_EXTREMES_SQL),
+    "delivery_time_extremes": (jobs.delivery_time_extremes, delivery.DELIVERY_TIME_EXTREMES_SQL),
+    "promised_days_vs_overall": (jobs.promised_days_vs_overall, delivery.PROMISED_DAYS_VS_OVERALL_SQL),
+    "early_delivery_states": (jobs.early_delivery_states, delivery.EARLY_DELIVERY_STATES_SQL),
+    "late_delivery_rate_by_state": (jobs.late_delivery_rate_by_state, delivery.LATE_DELIVERY_RATE_BY_STATE_SQL),
+    "undelivered_backlog_aging": (jobs.undelivered_backlog_aging, delivery.UNDELIVERED_BACKLOG_AGING_SQL),
+    "order_distance_vs_delivery": (jobs.order_distance_vs_delivery, delivery.ORDER_DISTANCE_VS_DELIVERY_SQL),
+    "monthly_orders_by_payment_type": (
+        jobs.monthly_orders_by_payment_type,
+        payments.MONTHLY_ORDERS_BY_PAYMENT_TYPE_SQL,
+    ),
+    "orders_by_installments": (jobs.orders_by_installments, payments.ORDERS_BY_INSTALLMENTS_SQL),
+    "payment_type_mix": (jobs.payment_type_mix, payments.PAYMENT_TYPE_MIX_SQL),
+    "order_value_by_installments": (jobs.order_value_by_installments, payments.ORDER_VALUE_BY_INSTALLMENTS_SQL),
+    "approval_lag_by_payment_type": (jobs.approval_lag_by_payment_type, payments.APPROVAL_LAG_BY_PAYMENT_TYPE_SQL),
+    "repeat_customers": (jobs.repeat_customers, customers.REPEAT_CUSTOMERS_SQL),
+    "customer_value_summary": (jobs.customer_value_summary, customers.CUSTOMER_VALUE_SUMMARY_SQL),
+    "rfm_segments": (jobs.rfm_segments, customers.RFM_SEGMENTS_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
+    "category_monthly_sales": (jobs.category_monthly_sales, products.CATEGORY_MONTHLY_SALES_SQL),
+    "top_categories_by_state": (jobs.top_categories_by_state, products.TOP_CATEGORIES_BY_STATE_SQL),
+    "freight_vs_weight": (jobs.freight_vs_weight, products.FREIGHT_VS_WEIGHT_SQL),
+    "basket_size_distribution": (jobs.basket_size_distribution, products.BASKET_SIZE_DISTRIBUTION_SQL),
+    "category_review_scores": (jobs.category_review_scores, products.CATEGORY_REVIEW_SCORES_SQL),
+    "review_date_parse": (jobs.review_date_parse, reviews.REVIEW_DATE_PARSE_SQL),
+    "review_score_vs_delivery": (jobs.review_score_vs_delivery, reviews.REVIEW_SCORE_VS_DELIVERY_SQL),
+    "review_score_by_lateness": (jobs.review_score_by_lateness, reviews.REVIEW_SCORE_BY_LATENESS_SQL),
+    "seller_scorecard": (jobs.seller_scorecard, sellers.SELLER_SCORECARD_SQL),
+    "seller_handoff_delays": (jobs.seller_handoff_delays, sellers.SELLER_HANDOFF_DELAYS_SQL),
+    "interstate_flows": (jobs.interstate_flows, sellers.INTERSTATE_FLOWS_SQL),
+    "orphan_key_report": (jobs.orphan_key_report, quality.ORPHAN_KEY_REPORT_SQL),
+    "timestamp_sequence_check": (jobs.timestamp_sequence_check, quality.TIMESTAMP_SEQUENCE_CHECK_SQL),
+    "order_status_funnel": (jobs.order_status_funnel, quality.ORDER_STATUS_FUNNEL_SQL),
+    "orders_latest_state": (jobs.orders_latest_state, latest.LATEST_ORDERS_SQL),
+}
+
+# Sorted results whose row order is part of the answer.
+ORDERED = {
+    "orders_by_year",
+    "orders_by_month",
+    "monthly_orders_by_state",
+    "customers_by_state",
+    "freight_extremes",
+    "promised_days_vs_overall",
+    "early_delivery_states",
+}
+
+
+def _check(spark, dataset_dir, name):
+    job, sql = CASES[name]
+    actual = [tuple(r) for r in job(spark, dataset_dir).collect()]
+    expected = run_sql(dataset_dir, sql)
+    assert_same_rows(actual, expected, rel=1e-9, abs_tol=1e-9, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql_sf001(spark, sf001, name):
+    _check(spark, sf001, name)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql_odd_rows(spark, odd_dir, name):
+    _check(spark, odd_dir, name)
