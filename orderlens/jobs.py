@@ -26,13 +26,37 @@ from orderlens.plans import (
     sellers as sell,
     trends,
 )
-from orderlens.sources import read_table
+from orderlens.sources import read_table, shared_dir, write_table
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
 
 
+def _tag(d: str) -> str:
+    """A folder name for outputs derived from dataset folder `d`."""
+    import hashlib
+    import os
+
+    base = os.path.basename(os.path.normpath(d)) or "dataset"
+    return f"{base}-{hashlib.sha1(os.path.abspath(d).encode()).hexdigest()[:8]}"
+
+
+# Jobs that store tables
+
+
+def analysis_report(spark: SparkSession, d: str) -> DataFrame:
+    from orderlens.plans.report import analysis_report as run
+
+    return run(spark, d, shared_dir(spark, "analysis_report", _tag(d)))
+
+
+def dedupe_exact_rows(spark: SparkSession, d: str) -> DataFrame:
+    from orderlens.plans.report import dedupe_tables
+
+    return dedupe_tables(spark, d, shared_dir(spark, "dedupe_exact_rows", _tag(d)))
+
+
 # Exploration
 
 
@@ -265,7 +289,11 @@ def category_review_scores(spark: SparkSession, d: str) -> DataFrame:
 
 
 def review_date_parse(spark: SparkSession, d: str) -> DataFrame:
-    return reviews.review_date_parse(_t(spark, d, "order_reviews"))
+    """Typed review dates; rows that fail to parse are also stored, raw, in a
+    quarantine table under the shared checkpoint location."""
+    raw = _t(spark, d, "order_reviews")
+    write_table(reviews.review_date_quarantine(raw), shared_dir(spark, "review_date_quarantine", _tag(d)))
+    return reviews.review_date_parse(raw)
 
 
 def review_score_vs_delivery(spark: SparkSession, d: str) -> DataFrame:
@@ -342,3 +370,49 @@ def approx_delivery_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_top_sellers(spark: SparkSession, d: str) -> DataFrame:
     return approx.approx_top_sellers(_t(spark, d, "order_items"))
+
+
+# Learned scores and planning
+
+
+def late_delivery_model(spark: SparkSession, d: str) -> DataFrame:
+    """Late-delivery risk for orders from 2018-06-01; the model and its
+    held-out AUC are stored under the shared checkpoint location."""
+    from orderlens.plans.models import late_delivery_model as run
+
+    return run(
+        _t(spark, d, "shop_orders"),
+        _t(spark, d, "order_items"),
+        _t(spark, d, "customers"),
+        _t(spark, d, "sellers"),
+        _t(spark, d, "products"),
+        _t(spark, d, "geolocation"),
+        shared_dir(spark, "late_delivery_model", _tag(d)),
+    )
+
+
+def low_review_model(spark: SparkSession, d: str) -> DataFrame:
+    from orderlens.plans.models import low_review_model as run
+
+    return run(
+        _t(spark, d, "order_reviews"),
+        _t(spark, d, "shop_orders"),
+        _t(spark, d, "order_items"),
+        _t(spark, d, "customers"),
+        _t(spark, d, "sellers"),
+        _t(spark, d, "products"),
+        _t(spark, d, "geolocation"),
+        shared_dir(spark, "low_review_model", _tag(d)),
+    )
+
+
+def monthly_demand_forecast(spark: SparkSession, d: str) -> DataFrame:
+    from orderlens.plans.planning import monthly_demand_forecast as run
+
+    return run(_t(spark, d, "customers"), _t(spark, d, "shop_orders"))
+
+
+def delivery_zone_clusters(spark: SparkSession, d: str) -> DataFrame:
+    from orderlens.plans.planning import delivery_zone_clusters as run
+
+    return run(_t(spark, d, "geolocation"), _t(spark, d, "customers"), _t(spark, d, "shop_orders"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.schemas import TABLE_NAMES, conform, schema
-from orderlens.sources.tables import write_table
+from orderlens.sources.tables import table_path, write_table
 
 # Tables whose free-text fields may hold line breaks.  Only these are read in
 # multiLine mode, which stops Spark splitting one file across tasks.
@@ -50,16 +50,19 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def ingest_tables(
     spark: SparkSession, csv_dir: str, out_dir: str, tables: tuple[str, ...] = TABLE_NAMES
 ) -> DataFrame:
-    """Load `<csv_dir>/<table>.csv` for each table into typed Parquet under `out_dir`.
+    """Load `<csv_dir>/<table>.csv` for each table into typed Parquet tables.
+
+    `out_dir` becomes a dataset folder (`<table>.parquet` per table) that every
+    job in orderlens.jobs can read.
 
     Each stored table replaces any earlier copy, so a rerun leaves identical
     tables.  Returns one row per table: table_name and row_count, the data
     rows loaded (read back from the stored table).
     """
     for t in tables:
-        write_table(read_csv(spark, os.path.join(csv_dir, f"{t}.csv"), t), os.path.join(out_dir, t))
+        write_table(read_csv(spark, os.path.join(csv_dir, f"{t}.csv"), t), table_path(out_dir, t))
     counts = [
-        spark.read.parquet(os.path.join(out_dir, t)).agg(F.count(F.lit(1)).alias("row_count"))
+        spark.read.parquet(table_path(out_dir, t)).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(t).alias("table_name"), "row_count")
         for t in tables
     ]
