@@ -117,6 +117,37 @@ def purchase_features(
     )
 
 
+def seller_prior(
+    pairs: DataFrame, labels: DataFrame, key: str, label: str, is_train: str, smoothing: float = 20.0
+) -> DataFrame:
+    """Per unit (`key`), the smoothed past rate of `label` among its sellers.
+
+    `pairs` maps units to sellers (distinct (key, seller_id)); `labels` has one
+    row per unit with its 0/1 label and whether it is a training unit.  Seller
+    rates come from training units only, shrunk toward the overall training
+    rate by `smoothing` pseudo-units.  A training unit's own label is taken
+    out of its sellers' rates (leave-one-out), so no row sees its own answer.
+    Returns key, seller_rate_max and seller_rate_mean.
+    """
+    lab = labels.select(key, label, is_train)
+    train_pairs = pairs.join(lab.where(F.col(is_train)), key)
+    per_seller = train_pairs.groupBy("seller_id").agg(
+        F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n")
+    )
+    overall = lab.where(F.col(is_train)).agg(F.avg(label)).scalar()
+    own = F.when(F.col(is_train), F.col(label)).otherwise(F.lit(0.0))
+    own_n = F.when(F.col(is_train), F.lit(1)).otherwise(F.lit(0))
+    rate = (F.coalesce("_s", F.lit(0.0)) - own + F.lit(smoothing) * overall) / (
+        F.coalesce("_n", F.lit(0)) - own_n + F.lit(smoothing)
+    )
+    return (
+        pairs.join(lab, key)
+        .join(per_seller, "seller_id", "left")
+        .groupBy(key)
+        .agg(F.max(rate).alias("seller_rate_max"), F.avg(rate).alias("seller_rate_mean"))
+    )
+
+
 def _pipeline(categoricals: list[tuple[str, str]], numeric: list[str], label: str, seed: int) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=o, handleInvalid="keep") for c, o in categoricals]
     assembler = VectorAssembler(inputCols=numeric, outputCol="features", handleInvalid="keep")
@@ -159,11 +190,24 @@ def late_delivery_model(
     cur = latest_orders(orders).where(
         (F.col("order_status") == "delivered") & F.col(DELIVERED).isNotNull() & F.col(ESTIMATED).isNotNull()
     )
-    labels = cur.select("order_id", (F.col(DELIVERED) > F.col(ESTIMATED)).cast("double").alias("late"))
-    feats = purchase_features(cur, order_items, products, customers, sellers, geolocation).join(labels, "order_id")
-    numeric = [c for c in PURCHASE_FEATURES if c not in ("state_idx", "seller_state_idx")]
-    feats = _fill(feats, numeric)
     cut = F.lit(cutoff).cast("timestamp_ntz")
+    labels = cur.select(
+        "order_id",
+        (F.col(DELIVERED) > F.col(ESTIMATED)).cast("double").alias("late"),
+        (F.col(TS) < cut).alias("_train"),
+    )
+    pairs = order_items.select("order_id", "seller_id").where(F.col("seller_id").isNotNull()).distinct()
+    prior = seller_prior(pairs, labels, "order_id", "late", "_train")
+    feats = (
+        purchase_features(cur, order_items, products, customers, sellers, geolocation)
+        .join(labels.drop("_train"), "order_id")
+        .join(prior, "order_id", "left")
+    )
+    numeric = [c for c in PURCHASE_FEATURES if c not in ("state_idx", "seller_state_idx")] + [
+        "seller_rate_max",
+        "seller_rate_mean",
+    ]
+    feats = _fill(feats, numeric)
     train = feats.where(F.col(TS) < cut)
     test = feats.where(F.col(TS) >= cut)
     pipe = _pipeline(
@@ -218,10 +262,28 @@ def low_review_model(
         F.col(DELIVERED).isNotNull().cast("double").alias("delivered"),
         (days_between("order_approved_at", TS) * 24).alias("approval_hours"),
     )
-    feats = units.join(base, "order_id").join(delivery, "order_id")
-    numeric = [c for c in PURCHASE_FEATURES + DELIVERY_FEATURES if c not in ("state_idx", "seller_state_idx", "status_idx")]
-    feats = _fill(feats, numeric)
     cut = F.lit(cutoff).cast("timestamp_ntz")
+    unit_time = units.join(cur.select("order_id", TS), "order_id").select(
+        F.concat_ws("|", "review_id", "order_id").alias("_unit"), "order_id", "low", (F.col(TS) < cut).alias("_train")
+    )
+    pairs = (
+        order_items.select("order_id", "seller_id")
+        .where(F.col("seller_id").isNotNull())
+        .distinct()
+        .join(unit_time.select("_unit", "order_id"), "order_id")
+        .select("_unit", "seller_id")
+    )
+    prior = seller_prior(pairs, unit_time, "_unit", "low", "_train")
+    feats = (
+        units.withColumn("_unit", F.concat_ws("|", "review_id", "order_id"))
+        .join(base, "order_id")
+        .join(delivery, "order_id")
+        .join(prior, "_unit", "left")
+    )
+    numeric = [
+        c for c in PURCHASE_FEATURES + DELIVERY_FEATURES if c not in ("state_idx", "seller_state_idx", "status_idx")
+    ] + ["seller_rate_max", "seller_rate_mean"]
+    feats = _fill(feats, numeric)
     train = feats.where(F.col(TS) < cut)
     test = feats.where(F.col(TS) >= cut)
     pipe = _pipeline(

@@ -34,6 +34,8 @@ def csv_reader(spark: SparkSession, table: str, multiline: bool | None = None):
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", ml)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
