@@ -94,12 +94,14 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, payments: DataFrame) -
     """
     summary = customer_value_summary(customers, orders, payments)
     as_of = latest_orders(orders).agg(F.max(TS)).scalar()
+    # Every measure reads the per-person summary: compute it once and cut the
+    # lineage into the shared checkpoint folder.
     base = summary.select(
         PERSON,
         whole_days(as_of, F.col("last_purchase")).alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.col("total_paid").alias("monetary"),
-    )
+    ).checkpoint(eager=True)
     n = base.agg(F.count(F.lit(1))).scalar()
     # Larger recency is worse: count those with a strictly larger value.
     scored = base.withColumn("_neg_rec", -F.col("recency_days"))

@@ -118,40 +118,48 @@ def purchase_features(
 
 
 def seller_prior(
-    pairs: DataFrame, labels: DataFrame, key: str, label: str, is_train: str, smoothing: float = 20.0
+    pairs: DataFrame,
+    labels: DataFrame,
+    key: str,
+    label: str,
+    is_train: str,
+    smoothing: float = 20.0,
+    folds: int = 5,
 ) -> DataFrame:
     """Per unit (`key`), the smoothed past rate of `label` among its sellers.
 
     `pairs` maps units to sellers (distinct (key, seller_id)); `labels` has one
     row per unit with its 0/1 label and whether it is a training unit.  Seller
     rates come from training units only, shrunk toward the overall training
-    rate by `smoothing` pseudo-units.  A training unit's own label is taken
-    out of its sellers' rates (leave-one-out), so no row sees its own answer.
-    Returns key, seller_rate_max and seller_rate_mean.
+    rate by `smoothing` pseudo-units.  Training units are split into `folds`
+    by a hash of their key, and each one's rate is computed from the other
+    folds only (out-of-fold), so no training row's own label leaks into its
+    feature; units to be scored use all training units.  Returns key,
+    seller_rate_max and seller_rate_mean.
     """
-    lab = labels.select(key, label, is_train)
-    train_pairs = pairs.join(lab.where(F.col(is_train)), key)
-    per_seller = train_pairs.groupBy("seller_id").agg(
-        F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n")
+    fold = F.when(F.col(is_train), F.pmod(F.xxhash64(key), F.lit(folds))).otherwise(F.lit(-1))
+    lab = labels.select(key, label, is_train, fold.alias("_fold"))
+    unit_sellers = pairs.join(lab, key)
+    per_fold = (
+        unit_sellers.where(F.col(is_train))
+        .groupBy("seller_id", "_fold")
+        .agg(F.sum(label).alias("_fs"), F.count(F.lit(1)).alias("_fn"))
     )
+    per_seller = per_fold.groupBy("seller_id").agg(F.sum("_fs").alias("_s"), F.sum("_fn").alias("_n"))
     overall = lab.where(F.col(is_train)).agg(F.avg(label)).scalar()
-    own = F.when(F.col(is_train), F.col(label)).otherwise(F.lit(0.0))
-    own_n = F.when(F.col(is_train), F.lit(1)).otherwise(F.lit(0))
-    rate = (F.coalesce("_s", F.lit(0.0)) - own + F.lit(smoothing) * overall) / (
-        F.coalesce("_n", F.lit(0)) - own_n + F.lit(smoothing)
-    )
-    return (
-        pairs.join(lab, key)
-        .join(per_seller, "seller_id", "left")
-        .groupBy(key)
-        .agg(F.max(rate).alias("seller_rate_max"), F.avg(rate).alias("seller_rate_mean"))
-    )
+    j = unit_sellers.join(per_seller, "seller_id", "left").join(per_fold, ["seller_id", "_fold"], "left")
+    s_ = F.coalesce("_s", F.lit(0.0)) - F.coalesce("_fs", F.lit(0.0))
+    n_ = F.coalesce("_n", F.lit(0)) - F.coalesce("_fn", F.lit(0))
+    rate = (s_ + F.lit(smoothing) * overall) / (n_ + F.lit(smoothing))
+    return j.groupBy(key).agg(F.max(rate).alias("seller_rate_max"), F.avg(rate).alias("seller_rate_mean"))
 
 
-def _pipeline(categoricals: list[tuple[str, str]], numeric: list[str], label: str, seed: int) -> Pipeline:
+def _pipeline(
+    categoricals: list[tuple[str, str]], numeric: list[str], label: str, seed: int, max_iter: int
+) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=o, handleInvalid="keep") for c, o in categoricals]
     assembler = VectorAssembler(inputCols=numeric, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=40, maxDepth=5, stepSize=0.1, seed=seed)
+    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=max_iter, maxDepth=5, stepSize=0.1, seed=seed)
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
@@ -180,6 +188,7 @@ def late_delivery_model(
     geolocation: DataFrame,
     model_dir: str,
     cutoff: str = CUTOFF,
+    max_iter: int = 20,
 ) -> DataFrame:
     """Train on delivered orders before `cutoff`; score those from it on.
 
@@ -207,7 +216,8 @@ def late_delivery_model(
         "seller_rate_max",
         "seller_rate_mean",
     ]
-    feats = _fill(feats, numeric)
+    # Indexers, the booster and scoring each read the features: build them once.
+    feats = _fill(feats, numeric).checkpoint(eager=True)
     train = feats.where(F.col(TS) < cut)
     test = feats.where(F.col(TS) >= cut)
     pipe = _pipeline(
@@ -215,6 +225,7 @@ def late_delivery_model(
         numeric + ["state_idx", "seller_state_idx"],
         "late",
         seed=11,
+        max_iter=max_iter,
     )
     model = pipe.fit(train)
     scored = model.transform(test).select(
@@ -237,6 +248,7 @@ def low_review_model(
     geolocation: DataFrame,
     model_dir: str,
     cutoff: str = CUTOFF,
+    max_iter: int = 20,
 ) -> DataFrame:
     """Score reviews for the risk of a poor score (1 or 2).
 
@@ -283,7 +295,8 @@ def low_review_model(
     numeric = [
         c for c in PURCHASE_FEATURES + DELIVERY_FEATURES if c not in ("state_idx", "seller_state_idx", "status_idx")
     ] + ["seller_rate_max", "seller_rate_mean"]
-    feats = _fill(feats, numeric)
+    # Indexers, the booster and scoring each read the features: build them once.
+    feats = _fill(feats, numeric).checkpoint(eager=True)
     train = feats.where(F.col(TS) < cut)
     test = feats.where(F.col(TS) >= cut)
     pipe = _pipeline(
@@ -291,6 +304,7 @@ def low_review_model(
         numeric + ["state_idx", "seller_state_idx", "status_idx"],
         "low",
         seed=13,
+        max_iter=max_iter,
     )
     model = pipe.fit(train)
     scored = model.transform(test).select(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from orderlens.operators import drop_exact_repeats
 from orderlens.plans import delivery, exploration, geography, money, payments, trends
 from orderlens.schemas import TABLE_NAMES
-from orderlens.sources import read_table, table_path, write_table
+from orderlens.sources import read_table, table_path
+from orderlens.sources.tables import write_tables_concurrently
 
 # The seventeen reference analyses with default parameters, in reading
 # order, each from the tables it needs.
@@ -46,13 +47,14 @@ def analysis_report(spark: SparkSession, dataset_dir: str, out_dir: str) -> Data
     count of the stored table (counted from Parquet metadata where possible).
     """
     tables = {t: read_table(spark, dataset_dir, t) for t in ("customers", "shop_orders", "order_items", "payments")}
-    counts = []
-    for name, build in REFERENCE_ANALYSES.items():
-        path = os.path.join(out_dir, name)
-        write_table(build(tables), path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows")
-        )
+    plans = {name: build(tables) for name, build in REFERENCE_ANALYSES.items()}
+    write_tables_concurrently({name: (df, os.path.join(out_dir, name)) for name, df in plans.items()})
+    counts = [
+        spark.read.parquet(os.path.join(out_dir, name))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("analysis"), "rows")
+        for name in plans
+    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -67,12 +69,14 @@ def dedupe_tables(spark: SparkSession, dataset_dir: str, out_dir: str) -> DataFr
     counts are taken from the input and from the stored output, so running
     the job on its own output drops nothing.
     """
+    # The output folder is itself a dataset folder, so the job can rerun on it.
+    write_tables_concurrently(
+        {t: (drop_exact_repeats(read_table(spark, dataset_dir, t)), table_path(out_dir, t)) for t in TABLE_NAMES}
+    )
     parts = []
     for t in TABLE_NAMES:
         src = read_table(spark, dataset_dir, t)
-        # The output folder is itself a dataset folder, so the job can rerun on it.
         path = table_path(out_dir, t)
-        write_table(drop_exact_repeats(src), path)
         rows_in = src.agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("table_name"), F.col("n").alias("rows_in"))
         rows_out = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_out"))
         parts.append(

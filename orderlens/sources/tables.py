@@ -8,6 +8,7 @@ extra columns is pruned and column types never depend on inference.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,17 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_tables_concurrently(writes: dict[str, tuple[DataFrame, str]], workers: int = 4) -> None:
+    """Write independent results at the same time, each replacing its path.
+
+    The writes share no stages, so submitting them from a few threads lets
+    the scheduler fill idle executors with one job while another finishes.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for f in [pool.submit(write_table, df, path) for df, path in writes.values()]:
+            f.result()
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
 
