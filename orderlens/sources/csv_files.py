@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.schemas import TABLE_NAMES, conform, schema
-from orderlens.sources.tables import table_path, write_tables_concurrently
+from orderlens.sources.tables import table_path, write_dataset
 
 # Tables whose free-text fields may hold line breaks.  Only these are read in
 # multiLine mode, which stops Spark splitting one file across tasks.
@@ -61,7 +61,7 @@ def ingest_tables(
     tables.  Returns one row per table: table_name and row_count, the data
     rows loaded (read back from the stored table).
     """
-    write_tables_concurrently({t: (read_csv(spark, os.path.join(csv_dir, f"{t}.csv"), t), table_path(out_dir, t)) for t in tables})
+    write_dataset({t: read_csv(spark, os.path.join(csv_dir, f"{t}.csv"), t) for t in tables}, out_dir)
     counts = [
         spark.read.parquet(table_path(out_dir, t)).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(t).alias("table_name"), "row_count")

@@ -52,6 +52,15 @@ def write_tables_concurrently(writes: dict[str, tuple[DataFrame, str]], workers:
             f.result()
 
 
+def write_dataset(tables: dict[str, DataFrame], dataset_dir: str) -> None:
+    """Store each table as `<dataset_dir>/<table>.parquet` in its declared schema.
+
+    Every table replaces its earlier copy, so rebuilding a dataset twice
+    leaves the same data; the tables are written concurrently.
+    """
+    write_tables_concurrently({t: (conform(df, t), table_path(dataset_dir, t)) for t, df in tables.items()})
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
 

@@ -177,3 +177,41 @@ def test_dedupe_law(spark, sf001, scratch):
         assert first[t][3] == first[t][1] - first[t][2]
     second = {r[0]: r for r in dedupe_tables(spark, f"{scratch}/once", f"{scratch}/twice").collect()}
     assert all(second[t][3] == 0 for t in TABLE_NAMES)
+
+
+def test_conform_drops_adds_and_casts(spark):
+    df = spark.createDataFrame(
+        [("o1", "2017-10-15 00:30:00", "extra")], "order_id string, order_purchase_timestamp string, junk string"
+    )
+    from orderlens.schemas import conform
+
+    out = conform(df, "shop_orders")
+    assert out.schema == schema("shop_orders")
+    row = out.first()
+    assert row["order_purchase_timestamp"] == dt.datetime(2017, 10, 15, 0, 30)
+    assert row["customer_id"] is None
+
+
+def test_conform_fails_on_a_value_that_cannot_be_cast(spark):
+    from orderlens.schemas import conform
+
+    df = spark.createDataFrame([("o1", "not a time")], "order_id string, order_purchase_timestamp string")
+    with pytest.raises(Exception):
+        conform(df, "shop_orders").collect()
+
+
+def test_conform_is_identity_on_typed_tables(spark, sf001):
+    from orderlens.schemas import conform
+
+    src = spark.read.parquet(table_path(sf001, "payments"))
+    assert _same(conform(src, "payments"), src)
+
+
+def test_write_dataset_replaces_earlier_copies(spark, sf001, scratch):
+    from orderlens.sources import write_dataset
+
+    tables = {t: read_table(spark, sf001, t) for t in ("sellers", "products")}
+    write_dataset(tables, scratch)
+    write_dataset(tables, scratch)
+    for t, df in tables.items():
+        assert _same(read_table(spark, scratch, t), df)
