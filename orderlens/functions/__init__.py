@@ -13,7 +13,6 @@ from orderlens.functions.expressions import (
     money_sum,
     month_start,
     normalize_name,
-    round_money,
     strip_accents,
     whole_days,
 )
@@ -31,7 +30,6 @@ __all__ = [
     "money_sum",
     "month_start",
     "normalize_name",
-    "round_money",
     "strip_accents",
     "whole_days",
 ]

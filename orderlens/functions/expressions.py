@@ -76,11 +76,6 @@ def half_up_mean(total: Column, n: Column) -> Column:
     return (cents.cast("decimal(38,0)") / F.lit(100)).cast(MONEY)
 
 
-def round_money(c: Column) -> Column:
-    """Round an exact decimal half away from zero to 2 places (Spark round is HALF_UP)."""
-    return F.round(c, 2).cast(MONEY)
-
-
 def strip_accents(c: Column | str) -> Column:
     """Unicode-decompose and drop accent marks, in the JVM (commons-lang3)."""
     col = _c(c)

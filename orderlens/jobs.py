@@ -322,6 +322,18 @@ def seller_handoff_delays(spark: SparkSession, d: str) -> DataFrame:
     return sell.seller_handoff_delays(_t(spark, d, "order_items"), _t(spark, d, "shop_orders"))
 
 
+def seller_monthly_review_trend(spark: SparkSession, d: str) -> DataFrame:
+    return sell.seller_monthly_review_trend(
+        _t(spark, d, "order_items"), _t(spark, d, "shop_orders"), _t(spark, d, "order_reviews")
+    )
+
+
+def category_delivery_performance(spark: SparkSession, d: str) -> DataFrame:
+    return prod.category_delivery_performance(
+        _t(spark, d, "order_items"), _t(spark, d, "products"), _t(spark, d, "shop_orders")
+    )
+
+
 def interstate_flows(spark: SparkSession, d: str) -> DataFrame:
     return sell.interstate_flows(
         _t(spark, d, "order_items"), _t(spark, d, "sellers"), _t(spark, d, "shop_orders"), _t(spark, d, "customers")

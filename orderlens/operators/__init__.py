@@ -1,6 +1,6 @@
 """Reusable relational operators built from DataFrame primitives."""
 
-from orderlens.operators.dedupe import drop_exact_repeats, merge_latest, row_counts
+from orderlens.operators.dedupe import drop_exact_repeats, merge_latest
 from orderlens.operators.latest import ORDER_COLUMNS, latest_orders, ranked_struct
 from orderlens.operators.ranking import extremes, top_k
 
@@ -11,6 +11,5 @@ __all__ = [
     "latest_orders",
     "merge_latest",
     "ranked_struct",
-    "row_counts",
     "top_k",
 ]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlens.operators.latest import ORDER_COLUMNS, latest_orders
 
@@ -27,20 +26,3 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     """
     cols = list(ORDER_COLUMNS)
     return latest_orders(current.select(*cols).unionByName(batch.select(*cols)))
-
-
-def row_counts(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
-    """One row: table_name, rows_in, rows_out and dropped for a dedupe step."""
-    tagged = before.select(F.lit(1).alias("i"), F.lit(0).alias("o")).unionByName(
-        after.select(F.lit(0).alias("i"), F.lit(1).alias("o"))
-    )
-    totals = tagged.agg(
-        F.coalesce(F.sum("i"), F.lit(0)).cast("long").alias("rows_in"),
-        F.coalesce(F.sum("o"), F.lit(0)).cast("long").alias("rows_out"),
-    )
-    return totals.select(
-        F.lit(name).alias("table_name"),
-        "rows_in",
-        "rows_out",
-        (F.col("rows_in") - F.col("rows_out")).alias("dropped"),
-    )

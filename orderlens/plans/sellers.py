@@ -183,3 +183,46 @@ JOIN current_orders o ON i.order_id = o.order_id
 JOIN customers c ON o.customer_id = c.customer_id
 GROUP BY 1, 2
 """
+
+
+def seller_monthly_review_trend(order_items: DataFrame, orders: DataFrame, order_reviews: DataFrame) -> DataFrame:
+    """Review scores per seller and purchase month, to spot sellers slipping.
+
+    Units are distinct (review_id, order_id, review_score) rows with a score,
+    attributed to every seller with an item in the order, dated by the
+    current order's purchase month.  Per (seller_id, year, month): reviews,
+    avg_score and low_share (score 1 or 2).  Sellers are attached through
+    distinct (seller, order) pairs, so a large basket counts a review once
+    per seller.
+    """
+    pairs = (
+        order_items.where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
+        .select("seller_id", "order_id")
+        .distinct()
+    )
+    cur = latest_orders(orders).where(F.col(TS).isNotNull()).select("order_id", TS)
+    units = (
+        order_reviews.where(F.col("review_score").isNotNull())
+        .select("review_id", "order_id", "review_score")
+        .distinct()
+    )
+    j = units.join(cur, "order_id").join(pairs, "order_id")
+    return j.groupBy("seller_id", F.year(TS).alias("year"), F.month(TS).alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("review_score").alias("avg_score"),
+        F.avg((F.col("review_score") <= 2).cast("double")).alias("low_share"),
+    )
+
+
+SELLER_MONTHLY_REVIEW_TREND_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+pr AS (SELECT DISTINCT seller_id, order_id FROM order_items WHERE seller_id IS NOT NULL AND order_id IS NOT NULL),
+u AS (SELECT DISTINCT review_id, order_id, review_score FROM order_reviews WHERE review_score IS NOT NULL)
+SELECT pr.seller_id, CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year,
+       CAST(month(o.order_purchase_timestamp) AS INTEGER) AS month,
+       count(*) AS reviews, avg(u.review_score) AS avg_score,
+       avg(CASE WHEN u.review_score <= 2 THEN 1.0 ELSE 0.0 END) AS low_share
+FROM u JOIN current_orders o ON u.order_id = o.order_id JOIN pr ON u.order_id = pr.order_id
+WHERE o.order_purchase_timestamp IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from orderlens.operators import ORDER_COLUMNS, latest_orders
+from orderlens.operators import ORDER_COLUMNS, merge_latest
 from orderlens.schemas import schema
 
 BUCKET = "order_bucket"
@@ -59,12 +59,13 @@ def merge_orders(spark: SparkSession, table_dir: str, batch: DataFrame, buckets:
     b = batch.select(*ORDER_COLUMNS).where(F.col("order_id").isNotNull()).withColumn(
         BUCKET, bucket_of(F.col("order_id"), buckets)
     )
-    stored = _stored(spark, table_dir)
-    touched = b.select(BUCKET).distinct()
-    # Semi join on the bucket column: Spark prunes untouched bucket folders at
-    # runtime (dynamic partition pruning), so only touched buckets are read.
-    current = stored.join(touched, BUCKET, "left_semi").select(*ORDER_COLUMNS, BUCKET)
-    merged = latest_orders(current.select(*ORDER_COLUMNS).unionByName(b.select(*ORDER_COLUMNS)))
+    # The touched bucket numbers are at most `buckets` integers; filtering on
+    # them prunes every other bucket folder from the scan.
+    touched = [r[0] for r in b.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = _stored(spark, table_dir).where(F.col(BUCKET).isin(touched)).select(*ORDER_COLUMNS, BUCKET)
+    merged = merge_latest(current, b)
     merged = merged.withColumn(BUCKET, bucket_of(F.col("order_id"), buckets)).repartition(BUCKET)
     merged = merged.checkpoint(eager=True)
     (

@@ -73,6 +73,11 @@ CASES = {
     "seller_scorecard": (jobs.seller_scorecard, sellers.SELLER_SCORECARD_SQL),
     "seller_handoff_delays": (jobs.seller_handoff_delays, sellers.SELLER_HANDOFF_DELAYS_SQL),
     "interstate_flows": (jobs.interstate_flows, sellers.INTERSTATE_FLOWS_SQL),
+    "seller_monthly_review_trend": (jobs.seller_monthly_review_trend, sellers.SELLER_MONTHLY_REVIEW_TREND_SQL),
+    "category_delivery_performance": (
+        jobs.category_delivery_performance,
+        products.CATEGORY_DELIVERY_PERFORMANCE_SQL,
+    ),
     "orphan_key_report": (jobs.orphan_key_report, quality.ORPHAN_KEY_REPORT_SQL),
     "timestamp_sequence_check": (jobs.timestamp_sequence_check, quality.TIMESTAMP_SEQUENCE_CHECK_SQL),
     "order_status_funnel": (jobs.order_status_funnel, quality.ORDER_STATUS_FUNNEL_SQL),
