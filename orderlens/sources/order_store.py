@@ -49,12 +49,16 @@ def read_order_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return _stored(spark, table_dir).select(*ORDER_COLUMNS)
 
 
-def merge_orders(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_orders(
+    spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame | None:
     """Merge order rows into the stored table by order_id, in place.
 
     Per order id the table keeps the row the current-row rule picks among the
     stored row and the batch rows: new ids are inserted and advanced rows
     replace stored ones.  Merging the same batch twice changes nothing.
+    Returns the merged rows of the touched buckets (checkpointed, with the
+    bucket column), or None for an empty batch.
     """
     b = batch.select(*ORDER_COLUMNS).where(F.col("order_id").isNotNull()).withColumn(
         BUCKET, bucket_of(F.col("order_id"), buckets)
@@ -63,7 +67,7 @@ def merge_orders(spark: SparkSession, table_dir: str, batch: DataFrame, buckets:
     # them prunes every other bucket folder from the scan.
     touched = [r[0] for r in b.select(BUCKET).distinct().collect()]
     if not touched:
-        return
+        return None
     current = _stored(spark, table_dir).where(F.col(BUCKET).isin(touched)).select(*ORDER_COLUMNS, BUCKET)
     merged = merge_latest(current, b)
     merged = merged.withColumn(BUCKET, bucket_of(F.col("order_id"), buckets)).repartition(BUCKET)
@@ -74,3 +78,4 @@ def merge_orders(spark: SparkSession, table_dir: str, batch: DataFrame, buckets:
         .partitionBy(BUCKET)
         .parquet(table_dir)
     )
+    return merged

@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from orderlens.functions import MONEY, money, whole_days
 from orderlens.schemas import schema
-from orderlens.sources.order_store import merge_orders, read_order_table, write_order_table
+from orderlens.sources.order_store import BUCKET, merge_orders, write_order_table
 
 TS = "order_purchase_timestamp"
 
@@ -131,13 +131,14 @@ def run_order_state_upsert(
     _run(_feed(spark, "shop_orders", source_dir, files_per_batch), sink, checkpoint_dir, "append")
 
 
+def is_open():
+    """Not delivered, and neither canceled nor unavailable."""
+    return F.col("order_delivered_customer_date").isNull() & ~F.col("order_status").isin("canceled", "unavailable")
+
+
 def open_overdue(orders: DataFrame, clock) -> DataFrame:
     """Open current orders whose promised date is strictly before `clock`."""
-    return orders.where(
-        F.col("order_delivered_customer_date").isNull()
-        & ~F.col("order_status").isin("canceled", "unavailable")
-        & (F.col("order_estimated_delivery_date") < clock)
-    ).select(
+    return orders.where(is_open() & (F.col("order_estimated_delivery_date") < clock)).select(
         "order_id",
         "order_status",
         "order_estimated_delivery_date",
@@ -145,10 +146,18 @@ def open_overdue(orders: DataFrame, clock) -> DataFrame:
     )
 
 
+def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], ddl)
+
+
 def run_late_delivery_alerts(
     spark: SparkSession,
     source_dir: str,
     state_dir: str,
+    open_dir: str,
     clock_dir: str,
     alerts_dir: str,
     checkpoint_dir: str,
@@ -156,19 +165,28 @@ def run_late_delivery_alerts(
 ) -> None:
     """Keep an alert table of open orders past their promised date.
 
-    The clock is the greatest purchase time seen so far (kept in a one-row
-    table).  After each micro-batch the order state is merged, the clock
-    advanced, and the alert table rewritten: orders the clock has passed are
-    added, and orders since delivered or canceled drop out.
+    The clock is the greatest purchase time seen so far.  After each
+    micro-batch the order state is merged (touched buckets only), the small
+    open-orders table is refreshed for those buckets, the clock advances, and
+    the alert table is rewritten from the open orders: orders the clock has
+    passed are added, and orders since delivered or canceled drop out.  The
+    full order state is never rescanned, so a batch costs its touched buckets
+    plus the open orders.
     """
     _ensure_order_table(spark, state_dir)
+    open_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema("shop_orders").fields) + f", {BUCKET} int"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_orders(spark, state_dir, batch)
+        merged = merge_orders(spark, state_dir, batch)
+        if merged is not None:
+            touched = [r[0] for r in merged.select(BUCKET).distinct().collect()]
+            kept = _read_or_empty(spark, open_dir, open_ddl).where(~F.col(BUCKET).isin(touched))
+            refreshed = kept.unionByName(merged.where(is_open())).checkpoint(eager=True)
+            refreshed.write.mode("overwrite").parquet(open_dir)
         seen = batch.agg(F.max(TS).alias("clock"))
         seen.write.mode("overwrite").parquet(f"{clock_dir}/batch_id={batch_id}")
         clock = spark.read.parquet(clock_dir).agg(F.max("clock")).scalar()
-        alerts = open_overdue(read_order_table(spark, state_dir), clock).checkpoint(eager=True)
+        alerts = open_overdue(_read_or_empty(spark, open_dir, open_ddl), clock).checkpoint(eager=True)
         alerts.write.mode("overwrite").parquet(alerts_dir)
 
     _run(_feed(spark, "shop_orders", source_dir, files_per_batch), sink, checkpoint_dir, "append")
