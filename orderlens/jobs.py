@@ -160,6 +160,15 @@ def order_value_by_state(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def state_month_kpis(spark: SparkSession, d: str) -> DataFrame:
+    return money.state_month_kpis(
+        _t(spark, d, "customers"),
+        _t(spark, d, "shop_orders"),
+        _t(spark, d, "payments"),
+        _t(spark, d, "order_items"),
+    )
+
+
 def payment_reconciliation(spark: SparkSession, d: str) -> DataFrame:
     return money.payment_reconciliation(
         _t(spark, d, "shop_orders"), _t(spark, d, "order_items"), _t(spark, d, "payments")

@@ -42,6 +42,7 @@ CASES = {
     "freight_price_ratio_by_state": (jobs.freight_price_ratio_by_state, money.FREIGHT_PRICE_RATIO_BY_STATE_SQL),
     "order_value_by_state": (jobs.order_value_by_state, money.ORDER_VALUE_BY_STATE_SQL),
     "payment_reconciliation": (jobs.payment_reconciliation, money.PAYMENT_RECONCILIATION_SQL),
+    "state_month_kpis": (jobs.state_month_kpis, money.STATE_MONTH_KPIS_SQL),
     "delivery_times": (jobs.delivery_times, delivery.DELIVERY_TIMES_SQL),
     "freight_extremes": (jobs.freight_extremes, delivery.FREIGHT_EXTREMES_SQL),
     "delivery_time_extremes": (jobs.delivery_time_extremes, delivery.DELIVERY_TIME_EXTREMES_SQL),
