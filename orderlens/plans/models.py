@@ -2,7 +2,7 @@
 
 Both are pyspark.ml pipelines trained on orders purchased before a cutoff
 and applied to orders from the cutoff on, so training never sees the
-period it is judged on.  Features are built with joins and aggregates per
+period it is evaluated on.  Features are built with joins and aggregates per
 order (never per item pair), then assembled into one vector per row.
 """
 

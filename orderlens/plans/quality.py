@@ -10,9 +10,9 @@ from orderlens.operators.latest import CURRENT_ORDERS_CTE
 
 TS = "order_purchase_timestamp"
 
-# Every reference between the eight tables: (child table, child column,
+# Every foreign key between the eight tables: (child table, child column,
 # parent table, parent column).
-REFERENCES = (
+FOREIGN_KEYS = (
     ("shop_orders", "customer_id", "customers", "customer_id"),
     ("order_items", "order_id", "shop_orders", "order_id"),
     ("payments", "order_id", "shop_orders", "order_id"),
@@ -25,7 +25,7 @@ REFERENCES = (
 
 
 def orphan_count(child: DataFrame, ckey: str, parent: DataFrame, pkey: str, cname: str, pname: str) -> DataFrame:
-    """One row: child rows, null keys and orphan rows for one reference.
+    """One row: child rows, null keys and orphan rows for one foreign key.
 
     The child is pre-aggregated to (key, rows) with map-side partial counts,
     so a hot key (a house seller, a big city) becomes one row per task before
@@ -49,9 +49,9 @@ def orphan_count(child: DataFrame, ckey: str, parent: DataFrame, pkey: str, cnam
 
 
 def orphan_key_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """For every reference, rows whose non-null key finds no parent row."""
+    """For every foreign key, rows whose non-null key finds no parent row."""
     parts = [
-        orphan_count(tables[c], ck, tables[p], pk, f"{c}.{ck}", f"{p}.{pk}") for c, ck, p, pk in REFERENCES
+        orphan_count(tables[c], ck, tables[p], pk, f"{c}.{ck}", f"{p}.{pk}") for c, ck, p, pk in FOREIGN_KEYS
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -64,7 +64,7 @@ ORPHAN_KEY_REPORT_SQL = "\nUNION ALL\n".join(
        count(*) FILTER (WHERE {ck} IS NULL) AS null_keys,
        count(*) FILTER (WHERE {ck} IS NOT NULL AND {ck} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL)) AS orphan_rows
 FROM {c}"""
-    for c, ck, p, pk in REFERENCES
+    for c, ck, p, pk in FOREIGN_KEYS
 )
 
 

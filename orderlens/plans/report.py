@@ -14,9 +14,9 @@ from orderlens.schemas import TABLE_NAMES
 from orderlens.sources import read_table, table_path
 from orderlens.sources.tables import write_tables_concurrently
 
-# The seventeen reference analyses with default parameters, in reading
-# order, each from the tables it needs.
-REFERENCE_ANALYSES: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
+# The seventeen core analyses with default parameters, in reading order,
+# each from the tables it needs.
+CORE_ANALYSES: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
     "column_profile": lambda t: exploration.column_profile(t["customers"], "customers"),
     "order_time_range": lambda t: exploration.order_time_range(t["shop_orders"]),
     "customer_coverage": lambda t: exploration.customer_coverage(t["customers"], t["shop_orders"]),
@@ -40,14 +40,14 @@ REFERENCE_ANALYSES: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
 
 
 def analysis_report(spark: SparkSession, dataset_dir: str, out_dir: str) -> DataFrame:
-    """Run the reference analyses and store each result as its own table.
+    """Run the core analyses and store each result as its own table.
 
     Each result replaces any earlier copy at `<out_dir>/<analysis>` with its
     own column names and types.  Returns one row per analysis with the row
     count of the stored table (counted from Parquet metadata where possible).
     """
     tables = {t: read_table(spark, dataset_dir, t) for t in ("customers", "shop_orders", "order_items", "payments")}
-    plans = {name: build(tables) for name, build in REFERENCE_ANALYSES.items()}
+    plans = {name: build(tables) for name, build in CORE_ANALYSES.items()}
     write_tables_concurrently({name: (df, os.path.join(out_dir, name)) for name, df in plans.items()})
     counts = [
         spark.read.parquet(os.path.join(out_dir, name))

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from orderlens import jobs
-from tests.test_oracles import CASES
+from tests.test_sql_equivalence import CASES
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 

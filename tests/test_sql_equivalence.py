@@ -18,7 +18,7 @@ from orderlens.plans import (
     sellers,
     trends,
 )
-from tests.oracle import assert_same_rows, run_sql
+from tests.sqlcheck import assert_same_rows, run_sql
 
 CASES = {
     "column_profile": (jobs.column_profile, exploration.COLUMN_PROFILE_SQL),
