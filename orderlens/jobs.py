@@ -46,12 +46,14 @@ def _tag(d: str) -> str:
 
 
 def analysis_report(spark: SparkSession, d: str) -> DataFrame:
+    """Store each of the seventeen core analyses as a table; report their row counts."""
     from orderlens.plans.report import analysis_report as run
 
     return run(spark, d, shared_dir(spark, "analysis_report", _tag(d)))
 
 
 def dedupe_exact_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Store every table without exact repeats; report rows in, out and dropped."""
     from orderlens.plans.report import dedupe_tables
 
     return dedupe_tables(spark, d, shared_dir(spark, "dedupe_exact_rows", _tag(d)))
@@ -367,10 +369,12 @@ def order_status_funnel(spark: SparkSession, d: str) -> DataFrame:
 
 
 def orders_latest_state(spark: SparkSession, d: str) -> DataFrame:
+    """One current row per order id from the raw feed of repeats and snapshots."""
     return _latest_orders(_t(spark, d, "shop_orders"))
 
 
 def conform_table_schema(spark: SparkSession, d: str) -> DataFrame:
+    """The stored orders given exactly their declared columns, order and types."""
     from orderlens.schemas import conform
 
     from orderlens.sources import table_path
