@@ -112,3 +112,26 @@ def test_matches_sql_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
+
+
+def test_seller_city_law(spark):
+    from pyspark.sql import functions as F
+
+    from orderlens.plans.places import seller_city_normalization
+
+    # Made-up spellings of one place: case, accents, padding and suffixes.
+    spellings = ["São Paulo", "sao paulo", "  SAO   PAULO ", "São Paulo / SP", "sao paulo - sp  ", "SÃO PAULO,sp"]
+    sellers = spark.createDataFrame(
+        [(f"s{i}", 1000, c, "SP") for i, c in enumerate(spellings)],
+        "seller_id string, seller_zip_code_prefix int, seller_city string, seller_state string",
+    )
+    geo = spark.createDataFrame(
+        [(1000, -23.5, -46.6, "sao paulo", "SP")],
+        "geolocation_zip_code_prefix int, geolocation_lat double, geolocation_lng double, "
+        "geolocation_city string, geolocation_state string",
+    )
+    out = seller_city_normalization(sellers, geo).collect()
+    assert {r["city_clean"] for r in out} == {"sao paulo"}
+    assert all(r["in_geolocation"] for r in out)
+    nulls = seller_city_normalization(sellers.withColumn("seller_city", F.lit(None).cast("string")), geo).collect()
+    assert all(r["city_clean"] is None and r["in_geolocation"] is None for r in nulls)
