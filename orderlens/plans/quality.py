@@ -24,39 +24,55 @@ FOREIGN_KEYS = (
 )
 
 
-def orphan_count(child: DataFrame, ckey: str, parent: DataFrame, pkey: str, cname: str, pname: str) -> DataFrame:
-    """One row: child rows, null keys and orphan rows for one foreign key.
-
-    The child is pre-aggregated to (key, rows) with map-side partial counts,
-    so a hot key (a house seller, a big city) becomes one row per task before
-    the shuffle; the anti join then runs on distinct keys only.
+def orphan_counts(children: list[tuple[str, DataFrame, str]], parent: DataFrame, pkey: str, pname: str) -> DataFrame:
+    """Child rows, null keys and orphan rows for every child of one parent key.
+
+    Each child is pre-aggregated to (child, key, rows) with map-side partial
+    counts, so a hot key (a house seller, a big city) becomes one row per
+    task before the shuffle.  The children of one parent are stacked and
+    meet the parent's distinct keys in a single anti join, so the parent is
+    scanned and deduplicated once however many tables point at it.
     """
-    keyed = child.groupBy(F.col(ckey).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    keyed = None
+    for cname, child, ckey in children:
+        part = child.groupBy(F.col(ckey).alias("k")).agg(F.count(F.lit(1)).alias("n")).withColumn(
+            "child", F.lit(cname)
+        )
+        keyed = part if keyed is None else keyed.unionByName(part)
     parents = parent.select(F.col(pkey).alias("k")).where(F.col("k").isNotNull()).distinct()
     orphans = keyed.where(F.col("k").isNotNull()).join(parents, "k", "left_anti")
     totals = keyed.select(
+        "child",
         F.col("n").alias("rows"),
         F.when(F.col("k").isNull(), F.col("n")).otherwise(0).alias("nulls"),
         F.lit(0).cast("long").alias("orph"),
-    ).unionByName(orphans.select(F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("nulls"), F.col("n").alias("orph")))
-    return totals.agg(
-        F.lit(cname).alias("child"),
+    ).unionByName(
+        orphans.select("child", F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("nulls"), F.col("n").alias("orph"))
+    )
+    # One zero row per child keeps a child with no rows in the report.
+    seeds = parent.sparkSession.createDataFrame(
+        [(cname, 0, 0, 0) for cname, _, _ in children], "child string, rows long, nulls long, orph long"
+    )
+    return totals.unionByName(seeds).groupBy("child").agg(
         F.lit(pname).alias("parent"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("child_rows"),
-        F.coalesce(F.sum("nulls"), F.lit(0)).cast("long").alias("null_keys"),
-        F.coalesce(F.sum("orph"), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.sum("rows").cast("long").alias("child_rows"),
+        F.sum("nulls").cast("long").alias("null_keys"),
+        F.sum("orph").cast("long").alias("orphan_rows"),
     )
 
 
 def orphan_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """For every foreign key, rows whose non-null key finds no parent row."""
+    by_parent: dict[tuple[str, str], list[tuple[str, DataFrame, str]]] = {}
+    for c, ck, p, pk in FOREIGN_KEYS:
+        by_parent.setdefault((p, pk), []).append((f"{c}.{ck}", tables[c], ck))
     parts = [
-        orphan_count(tables[c], ck, tables[p], pk, f"{c}.{ck}", f"{p}.{pk}") for c, ck, p, pk in FOREIGN_KEYS
+        orphan_counts(children, tables[p], pk, f"{p}.{pk}") for (p, pk), children in by_parent.items()
     ]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out
+    return out.select("child", "parent", "child_rows", "null_keys", "orphan_rows")
 
 
 ORPHAN_KEY_REPORT_SQL = "\nUNION ALL\n".join(

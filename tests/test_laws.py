@@ -71,3 +71,15 @@ def test_reconciliation_classes_are_exhaustive(spark, ds):
     assert classes <= {"neither", "no_items", "no_payment", "match", "overpaid", "underpaid"}
     ids = read_table(spark, ds, "shop_orders").where(F.col("order_id").isNotNull()).select("order_id").distinct()
     assert rec.count() == ids.count()
+
+
+def test_orphan_report_keeps_empty_children(spark, sf001):
+    from orderlens.plans.quality import FOREIGN_KEYS, orphan_key_report
+    from orderlens.schemas import TABLE_NAMES
+
+    tables = {t: read_table(spark, sf001, t) for t in TABLE_NAMES}
+    tables["payments"] = tables["payments"].limit(0)
+    rows = {(r["child"], r["parent"]): r for r in orphan_key_report(tables).collect()}
+    assert len(rows) == len(FOREIGN_KEYS)
+    empty = rows[("payments.order_id", "shop_orders.order_id")]
+    assert (empty["child_rows"], empty["null_keys"], empty["orphan_rows"]) == (0, 0, 0)
