@@ -186,7 +186,8 @@ def run_late_delivery_alerts(
         seen = batch.agg(F.max(TS).alias("clock"))
         seen.write.mode("overwrite").parquet(f"{clock_dir}/batch_id={batch_id}")
         clock = spark.read.parquet(clock_dir).agg(F.max("clock")).scalar()
-        alerts = open_overdue(_read_or_empty(spark, open_dir, open_ddl), clock).checkpoint(eager=True)
-        alerts.write.mode("overwrite").parquet(alerts_dir)
+        # Read from the open-orders table just written, written elsewhere: no
+        # lineage to cut here.
+        open_overdue(_read_or_empty(spark, open_dir, open_ddl), clock).write.mode("overwrite").parquet(alerts_dir)
 
     _run(_feed(spark, "shop_orders", source_dir, files_per_batch), sink, checkpoint_dir, "append")
