@@ -8,6 +8,9 @@ the session's shared checkpoint location (see orderlens.sources.shared_dir).
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import latest_orders as _latest_orders
@@ -17,16 +20,20 @@ from orderlens.plans import (
     delivery,
     exploration,
     geography,
+    models,
     money,
     payments as pay,
     places,
+    planning,
     products as prod,
     quality,
+    report,
     reviews,
     sellers as sell,
     trends,
 )
-from orderlens.sources import read_table, shared_dir, write_table
+from orderlens.schemas import TABLE_NAMES, conform
+from orderlens.sources import read_table, shared_dir, table_path, write_table
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -35,9 +42,6 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
 
 def _tag(d: str) -> str:
     """A folder name for outputs derived from dataset folder `d`."""
-    import hashlib
-    import os
-
     base = os.path.basename(os.path.normpath(d)) or "dataset"
     return f"{base}-{hashlib.sha1(os.path.abspath(d).encode()).hexdigest()[:8]}"
 
@@ -47,16 +51,12 @@ def _tag(d: str) -> str:
 
 def analysis_report(spark: SparkSession, d: str) -> DataFrame:
     """Store each of the seventeen core analyses as a table; report their row counts."""
-    from orderlens.plans.report import analysis_report as run
-
-    return run(spark, d, shared_dir(spark, "analysis_report", _tag(d)))
+    return report.analysis_report(spark, d, shared_dir(spark, "analysis_report", _tag(d)))
 
 
 def dedupe_exact_rows(spark: SparkSession, d: str) -> DataFrame:
     """Store every table without exact repeats; report rows in, out and dropped."""
-    from orderlens.plans.report import dedupe_tables
-
-    return dedupe_tables(spark, d, shared_dir(spark, "dedupe_exact_rows", _tag(d)))
+    return report.dedupe_tables(spark, d, shared_dir(spark, "dedupe_exact_rows", _tag(d)))
 
 
 # Exploration
@@ -355,8 +355,6 @@ def interstate_flows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def orphan_key_report(spark: SparkSession, d: str) -> DataFrame:
-    from orderlens.schemas import TABLE_NAMES
-
     return quality.orphan_key_report({t: _t(spark, d, t) for t in TABLE_NAMES})
 
 
@@ -375,10 +373,6 @@ def orders_latest_state(spark: SparkSession, d: str) -> DataFrame:
 
 def conform_table_schema(spark: SparkSession, d: str) -> DataFrame:
     """The stored orders given exactly their declared columns, order and types."""
-    from orderlens.schemas import conform
-
-    from orderlens.sources import table_path
-
     return conform(spark.read.parquet(table_path(d, "shop_orders")), "shop_orders")
 
 
@@ -403,9 +397,7 @@ def approx_top_sellers(spark: SparkSession, d: str) -> DataFrame:
 def late_delivery_model(spark: SparkSession, d: str) -> DataFrame:
     """Late-delivery risk for orders from 2018-06-01; the model and its
     held-out AUC are stored under the shared checkpoint location."""
-    from orderlens.plans.models import late_delivery_model as run
-
-    return run(
+    return models.late_delivery_model(
         _t(spark, d, "shop_orders"),
         _t(spark, d, "order_items"),
         _t(spark, d, "customers"),
@@ -417,9 +409,7 @@ def late_delivery_model(spark: SparkSession, d: str) -> DataFrame:
 
 
 def low_review_model(spark: SparkSession, d: str) -> DataFrame:
-    from orderlens.plans.models import low_review_model as run
-
-    return run(
+    return models.low_review_model(
         _t(spark, d, "order_reviews"),
         _t(spark, d, "shop_orders"),
         _t(spark, d, "order_items"),
@@ -432,12 +422,8 @@ def low_review_model(spark: SparkSession, d: str) -> DataFrame:
 
 
 def monthly_demand_forecast(spark: SparkSession, d: str) -> DataFrame:
-    from orderlens.plans.planning import monthly_demand_forecast as run
-
-    return run(_t(spark, d, "customers"), _t(spark, d, "shop_orders"))
+    return planning.monthly_demand_forecast(_t(spark, d, "customers"), _t(spark, d, "shop_orders"))
 
 
 def delivery_zone_clusters(spark: SparkSession, d: str) -> DataFrame:
-    from orderlens.plans.planning import delivery_zone_clusters as run
-
-    return run(_t(spark, d, "geolocation"), _t(spark, d, "customers"), _t(spark, d, "shop_orders"))
+    return planning.delivery_zone_clusters(_t(spark, d, "geolocation"), _t(spark, d, "customers"), _t(spark, d, "shop_orders"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderlens.functions import band, half_up_mean, haversine_km, whole_days
 from orderlens.operators import extremes, latest_orders, top_k
 from orderlens.plans.geography import customer_orders
-from orderlens.plans.places import zip_centroids
+from orderlens.operators.latest import CURRENT_ORDERS_CTE
+from orderlens.plans.places import ZIP_CENTROIDS_SQL, zip_centroids
 
 TS = "order_purchase_timestamp"
 DELIVERED = "order_delivered_customer_date"
@@ -242,8 +243,6 @@ def undelivered_backlog_aging(orders: DataFrame, as_of: str | None = None) -> Da
 
 
 def _backlog_sql() -> str:
-    from orderlens.operators.latest import CURRENT_ORDERS_CTE
-
     age = _WD.format(a="(SELECT max(order_purchase_timestamp) FROM shop_orders)", b="order_estimated_delivery_date")
     return f"""
 WITH {CURRENT_ORDERS_CTE}, o AS (
@@ -302,9 +301,6 @@ def order_distance_vs_delivery(
 
 
 def _distance_sql() -> str:
-    from orderlens.operators.latest import CURRENT_ORDERS_CTE
-    from orderlens.plans.places import ZIP_CENTROIDS_SQL
-
     return f"""
 WITH {CURRENT_ORDERS_CTE}, cent AS ({ZIP_CENTROIDS_SQL}), u AS (
   SELECT DISTINCT i.order_id, i.seller_id, s.seller_zip_code_prefix AS sz, c.customer_zip_code_prefix AS cz,
