@@ -239,6 +239,10 @@ def order_value_by_installments(spark: SparkSession, d: str) -> DataFrame:
     return pay.order_value_by_installments(_t(spark, d, "payments"))
 
 
+def installment_interest_by_type(spark: SparkSession, d: str) -> DataFrame:
+    return pay.installment_interest_by_type(_t(spark, d, "payments"), _t(spark, d, "order_items"))
+
+
 def approval_lag_by_payment_type(spark: SparkSession, d: str) -> DataFrame:
     return pay.approval_lag_by_payment_type(_t(spark, d, "shop_orders"), _t(spark, d, "payments"))
 

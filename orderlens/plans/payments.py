@@ -144,3 +144,80 @@ WITH {CURRENT_ORDERS_CTE}, u AS (
 SELECT payment_type, count(*) AS orders, avg(lag) AS avg_lag_hours, max(lag) AS max_lag_hours
 FROM u GROUP BY 1
 """
+
+
+def installment_interest_by_type(payments: DataFrame, order_items: DataFrame) -> DataFrame:
+    """What installment plans add on top of the item and freight cost.
+
+    Per order present in both payments and items: paid is the exact sum of
+    payment_value, cost the exact sum of price plus freight_value (null parts
+    adding nothing), premium = paid - cost.  Only orders whose non-null
+    payment types are all one type are attributed, since split payments mix
+    vouchers with cards; the installment count is the order's largest.  Per
+    (payment_type, payment_installments): orders, paid_total, cost_total,
+    premium_total, avg_premium (half-up, exact) and premium_rate =
+    premium_total / cost_total as a double.  Both sides are reduced to one
+    row per order before they meet.
+    """
+    paid = (
+        payments.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            money_sum("payment_value").alias("paid"),
+            F.max("payment_installments").alias("payment_installments"),
+            F.min("payment_type").alias("payment_type"),
+            F.max("payment_type").alias("_last_type"),
+        )
+        .where(F.col("payment_type") == F.col("_last_type"))
+    )
+    cost = (
+        order_items.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.sum(F.coalesce(money("price"), F.lit(0)) + F.coalesce(money("freight_value"), F.lit(0)))
+            .cast("decimal(18,2)")
+            .alias("cost")
+        )
+    )
+    j = paid.join(cost, "order_id").withColumn("premium", (F.col("paid") - F.col("cost")).cast("decimal(18,2)"))
+    agg = j.groupBy("payment_type", "payment_installments").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("paid").cast("decimal(18,2)").alias("paid_total"),
+        F.sum("cost").cast("decimal(18,2)").alias("cost_total"),
+        F.sum("premium").alias("_p"),
+        F.count("premium").alias("_n"),
+    )
+    return agg.select(
+        "payment_type",
+        "payment_installments",
+        "orders",
+        "paid_total",
+        "cost_total",
+        F.col("_p").cast("decimal(18,2)").alias("premium_total"),
+        half_up_mean(F.col("_p"), F.col("_n")).alias("avg_premium"),
+        F.when(F.col("cost_total") != 0, F.col("_p") / F.col("cost_total")).cast("double").alias("premium_rate"),
+    )
+
+
+INSTALLMENT_INTEREST_BY_TYPE_SQL = """
+WITH p AS (
+  SELECT order_id, sum(CAST(payment_value AS DECIMAL(18,2))) AS paid, max(payment_installments) AS payment_installments,
+         min(payment_type) AS payment_type, max(payment_type) AS last_type
+  FROM payments WHERE order_id IS NOT NULL GROUP BY 1
+), c AS (
+  SELECT order_id, CAST(sum(coalesce(CAST(price AS DECIMAL(18,2)), 0) + coalesce(CAST(freight_value AS DECIMAL(18,2)), 0)) AS DECIMAL(18,2)) AS cost
+  FROM order_items WHERE order_id IS NOT NULL GROUP BY 1
+), j AS (
+  SELECT p.payment_type, p.payment_installments, p.paid, c.cost, CAST(p.paid - c.cost AS DECIMAL(18,2)) AS premium
+  FROM p JOIN c USING (order_id) WHERE p.payment_type = p.last_type
+), a AS (
+  SELECT payment_type, payment_installments, count(*) AS orders,
+         CAST(sum(paid) AS DECIMAL(18,2)) AS paid_total, CAST(sum(cost) AS DECIMAL(18,2)) AS cost_total,
+         sum(premium) AS p, count(premium) AS n
+  FROM j GROUP BY 1, 2
+)
+SELECT payment_type, payment_installments, orders, paid_total, cost_total, CAST(p AS DECIMAL(18,2)) AS premium_total,
+       CAST(CASE WHEN n > 0 THEN sign(CAST(p * 100 AS HUGEINT)) * ((2 * abs(CAST(p * 100 AS HUGEINT)) + n) // (2 * n)) / 100.0 END AS DECIMAL(18,2)) AS avg_premium,
+       CASE WHEN cost_total <> 0 THEN CAST(p AS DOUBLE) / CAST(cost_total AS DOUBLE) END AS premium_rate
+FROM a
+"""

@@ -58,6 +58,7 @@ CASES = {
     "orders_by_installments": (jobs.orders_by_installments, payments.ORDERS_BY_INSTALLMENTS_SQL),
     "payment_type_mix": (jobs.payment_type_mix, payments.PAYMENT_TYPE_MIX_SQL),
     "order_value_by_installments": (jobs.order_value_by_installments, payments.ORDER_VALUE_BY_INSTALLMENTS_SQL),
+    "installment_interest_by_type": (jobs.installment_interest_by_type, payments.INSTALLMENT_INTEREST_BY_TYPE_SQL),
     "approval_lag_by_payment_type": (jobs.approval_lag_by_payment_type, payments.APPROVAL_LAG_BY_PAYMENT_TYPE_SQL),
     "repeat_customers": (jobs.repeat_customers, customers.REPEAT_CUSTOMERS_SQL),
     "customer_value_summary": (jobs.customer_value_summary, customers.CUSTOMER_VALUE_SUMMARY_SQL),
