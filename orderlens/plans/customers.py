@@ -37,7 +37,11 @@ _PERSON_ORDERS_SQL = f"""
 def repeat_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """How many people have 1, 2, ... orders, and their share of all buyers."""
     per_person = person_orders(customers, orders).groupBy(PERSON).agg(F.count(F.lit(1)).alias("n"))
-    dist = per_person.groupBy(F.col("n").alias("orders_per_person")).agg(F.count(F.lit(1)).alias("persons"))
+    dist = (
+        per_person.groupBy(F.col("n").alias("orders_per_person"))
+        .agg(F.count(F.lit(1)).alias("persons"))
+        .checkpoint(eager=True)
+    )
     total = dist.agg(F.sum("persons")).scalar()
     return dist.select("orders_per_person", "persons", (F.col("persons") / total).cast("double").alias("share"))
 

@@ -67,8 +67,11 @@ FROM customers GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST
 
 def state_order_share(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Joined order rows per state and each state's share of all of them."""
-    per_state = customer_orders(customers, orders, "order_id").groupBy("customer_state").agg(
-        F.count("order_id").alias("orders")
+    per_state = (
+        customer_orders(customers, orders, "order_id")
+        .groupBy("customer_state")
+        .agg(F.count("order_id").alias("orders"))
+        .checkpoint(eager=True)
     )
     total = per_state.agg(F.sum("orders")).scalar()
     return per_state.select(
@@ -96,8 +99,12 @@ def monthly_growth_by_state(customers: DataFrame, orders: DataFrame) -> DataFram
     j = customer_orders(customers, orders, "order_id", TS).where(
         F.col("customer_state").isNotNull() & F.col(TS).isNotNull()
     )
-    monthly = j.groupBy("customer_state", month_start(TS).alias("month_start")).agg(
-        F.count("order_id").alias("orders")
+    # Read four times below (bounds, states, grid join): materialise the small
+    # aggregate once so the order-customer join runs once.
+    monthly = (
+        j.groupBy("customer_state", month_start(TS).alias("month_start"))
+        .agg(F.count("order_id").alias("orders"))
+        .checkpoint(eager=True)
     )
     lo = monthly.agg(F.min("month_start")).scalar()
     hi = monthly.agg(F.max("month_start")).scalar()

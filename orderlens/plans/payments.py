@@ -57,8 +57,10 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
     value_share divides the exact sum of the type by the exact sum over all
     rows (a scalar subquery over the small per-type result).
     """
-    per_type = payments.groupBy("payment_type").agg(
-        F.count_distinct("order_id").alias("orders"), F.sum(money("payment_value")).alias("_v")
+    per_type = (
+        payments.groupBy("payment_type")
+        .agg(F.count_distinct("order_id").alias("orders"), F.sum(money("payment_value")).alias("_v"))
+        .checkpoint(eager=True)
     )
     total = per_type.agg(F.sum("_v")).scalar()
     share = F.when(total != 0, F.col("_v") / total).cast("double")

@@ -83,10 +83,13 @@ def daily_orders_moving_average(orders: DataFrame, window_days: int = 7) -> Data
     fanned out to the `window_days` days it contributes to and re-aggregated,
     which stays distributed; the day spine is bounded by the calendar span.
     """
+    # One row per day, read three times below: materialise it once so the
+    # order table is scanned once.
     daily = (
         orders.where(F.col(TS).isNotNull())
         .groupBy(F.to_date(TS).alias("day"))
         .agg(F.count("order_id").alias("orders"))
+        .checkpoint(eager=True)
     )
     bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
