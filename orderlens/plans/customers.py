@@ -7,7 +7,7 @@ that have a purchase time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import MONEY, money_sum, month_start, whole_days
@@ -151,19 +151,22 @@ def customer_cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFr
 
     A person's cohort is the month of their first purchase; months_after is
     whole calendar months from it.  Only (cohort, month) pairs with activity
-    have a row.  Everything is grouped per person first, so no person's
-    history is ever gathered into one place beyond their own key.
+    have a row.  The cohort month comes from a window per person over their
+    distinct active months (at most the calendar's months), so the
+    person-month table is shuffled once and never self-joined; every person
+    is active in their cohort month, so a cohort's size is its activity at
+    months_after 0.
     """
-    po = person_orders(customers, orders).select(PERSON, month_start(TS).alias("m"))
-    active_months = po.distinct()
-    first = active_months.groupBy(PERSON).agg(F.min("m").alias("cohort_month"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active_months = person_orders(customers, orders).select(PERSON, month_start(TS).alias("m")).distinct()
+    cohort = F.min("m").over(Window.partitionBy(PERSON))
     activity = (
-        active_months.join(first, PERSON)
+        active_months.select(cohort.alias("cohort_month"), "m")
         .select("cohort_month", F.months_between("m", "cohort_month").cast("int").alias("months_after"))
         .groupBy("cohort_month", "months_after")
         .agg(F.count(F.lit(1)).alias("active"))
+        .checkpoint(eager=True)
     )
+    sizes = activity.where(F.col("months_after") == 0).select("cohort_month", F.col("active").alias("cohort_size"))
     return activity.join(sizes, "cohort_month").select(
         "cohort_month",
         "months_after",

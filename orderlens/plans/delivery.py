@@ -52,11 +52,12 @@ def freight_extremes(
     j = customer_orders(customers, orders, "order_id").join(
         order_items.select("order_id", "freight_value"), "order_id"
     )
+    # One row per state, ranked from both ends: materialise it once.
     means = j.groupBy("customer_state").agg(
         F.try_divide(F.sum(F.col("freight_value").cast("decimal(18,2)")).cast("double"), F.count("freight_value"))
         .cast("double")
         .alias("avg_freight")
-    )
+    ).checkpoint(eager=True)
     return extremes(means, "avg_freight", "customer_state", k, "high", "low").orderBy(
         F.col("type").asc(), F.col("avg_freight").asc_nulls_last(), F.col("customer_state").asc_nulls_last()
     )
@@ -92,7 +93,7 @@ def delivery_time_extremes(customers: DataFrame, orders: DataFrame, k: int = 5)
         "customer_state",
         F.try_divide(F.col("_s").cast("decimal(38,0)"), F.col("_n")).alias("_exact"),
         half_up_mean(F.col("_s"), F.col("_n")).alias("avg_delivery_time"),
-    )
+    ).checkpoint(eager=True)
     return extremes(means, "_exact", "customer_state", k, "High", "Low").drop("_exact")
 
 
@@ -231,13 +232,14 @@ def undelivered_backlog_aging(orders: DataFrame, as_of: str | None = None) -> Da
     before as_of (default: the greatest purchase time, a scalar subquery).
     """
     clock = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else orders.agg(F.max(TS)).scalar()
-    cur = latest_orders(orders)
+    # The clock is referenced once, as a column, so it is computed once.
+    cur = latest_orders(orders).select(TS, ESTIMATED, DELIVERED, "order_status", clock.alias("_clock"))
     open_orders = cur.where(
         F.col(DELIVERED).isNull()
         & ~F.col("order_status").isin("canceled", "unavailable")
-        & (F.col(TS) <= clock)
-    )
-    age = whole_days(clock, ESTIMATED)
+        & (F.col(TS) <= F.col("_clock"))
+    ).select(whole_days(F.col("_clock"), ESTIMATED).alias("age"))
+    age = F.col("age")
     label = F.when(age < 0, F.lit("not_due")).otherwise(band(age, BACKLOG_BANDS))
     return open_orders.groupBy(label.alias("age_band")).agg(F.count(F.lit(1)).alias("orders"))
 
@@ -280,7 +282,8 @@ def order_distance_vs_delivery(
     cur = latest_orders(orders).where(
         (F.col("order_status") == "delivered") & F.col(DELIVERED).isNotNull()
     ).select("order_id", "customer_id", TS, DELIVERED, ESTIMATED)
-    cent = zip_centroids(geolocation)
+    # One row per zip prefix, joined twice (seller and customer side).
+    cent = zip_centroids(geolocation).checkpoint(eager=True)
     units = (
         order_items.select("order_id", "seller_id")
         .join(cur, "order_id")

@@ -30,8 +30,8 @@ def orphan_counts(children: list[tuple[str, DataFrame, str]], parent: DataFrame,
     Each child is pre-aggregated to (child, key, rows) with map-side partial
     counts, so a hot key (a house seller, a big city) becomes one row per
     task before the shuffle.  The children of one parent are stacked and
-    meet the parent's distinct keys in a single anti join, so the parent is
-    scanned and deduplicated once however many tables point at it.
+    left-joined once to the parent's distinct keys, marked, so each child
+    and the parent are read once and a single aggregate gives all counts.
     """
     keyed = None
     for cname, child, ckey in children:
@@ -39,25 +39,25 @@ def orphan_counts(children: list[tuple[str, DataFrame, str]], parent: DataFrame,
             "child", F.lit(cname)
         )
         keyed = part if keyed is None else keyed.unionByName(part)
-    parents = parent.select(F.col(pkey).alias("k")).where(F.col("k").isNotNull()).distinct()
-    orphans = keyed.where(F.col("k").isNotNull()).join(parents, "k", "left_anti")
-    totals = keyed.select(
-        "child",
-        F.col("n").alias("rows"),
-        F.when(F.col("k").isNull(), F.col("n")).otherwise(0).alias("nulls"),
-        F.lit(0).cast("long").alias("orph"),
-    ).unionByName(
-        orphans.select("child", F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("nulls"), F.col("n").alias("orph"))
+    parents = (
+        parent.select(F.col(pkey).alias("k")).where(F.col("k").isNotNull()).distinct().withColumn("_found", F.lit(True))
     )
+    marked = keyed.join(parents, "k", "left")
+    orphan = F.col("k").isNotNull() & F.col("_found").isNull()
     # One zero row per child keeps a child with no rows in the report.
     seeds = parent.sparkSession.createDataFrame(
-        [(cname, 0, 0, 0) for cname, _, _ in children], "child string, rows long, nulls long, orph long"
+        [(cname, None, 0, None) for cname, _, _ in children], "child string, k string, n long, _found boolean"
     )
-    return totals.unionByName(seeds).groupBy("child").agg(
-        F.lit(pname).alias("parent"),
-        F.sum("rows").cast("long").alias("child_rows"),
-        F.sum("nulls").cast("long").alias("null_keys"),
-        F.sum("orph").cast("long").alias("orphan_rows"),
+    return (
+        marked.select("child", F.col("k").cast("string").alias("k"), "n", "_found")
+        .unionByName(seeds)
+        .groupBy("child")
+        .agg(
+            F.lit(pname).alias("parent"),
+            F.sum("n").cast("long").alias("child_rows"),
+            F.sum(F.when(F.col("k").isNull(), F.col("n")).otherwise(0)).cast("long").alias("null_keys"),
+            F.sum(F.when(orphan, F.col("n")).otherwise(0)).cast("long").alias("orphan_rows"),
+        )
     )
 
 

@@ -24,61 +24,61 @@ CARRIER = "order_delivered_carrier_date"
 def seller_scorecard(
     order_items: DataFrame, orders: DataFrame, order_reviews: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """One row per seller: volume, revenue, freight, delivery, lateness, reviews."""
-    items = order_items.where(F.col("seller_id").isNotNull())
-    volume = items.groupBy("seller_id").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("items"),
-        money_sum("price").alias("revenue"),
-        money_sum("freight_value").alias("freight"),
+    """One row per seller: volume, revenue, freight, delivery, lateness, reviews.
+
+    Items are read once: they are reduced to one partial row per
+    (seller, order), per-order facts (current delivery, review sums) are
+    joined onto those on order_id, and a single aggregate per seller
+    finishes every measure.  The hot house seller is split across tasks by
+    the partial aggregation, and the joins are keyed on order_id.
+    """
+    per_pair = (
+        order_items.where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id", "order_id")
+        .agg(
+            F.count(F.lit(1)).alias("_items"),
+            F.sum(F.col("price").cast("decimal(18,2)")).alias("_rev"),
+            F.sum(F.col("freight_value").cast("decimal(18,2)")).alias("_fr"),
+        )
     )
-    pairs = items.select("seller_id", "order_id").where(F.col("order_id").isNotNull()).distinct()
     cur = latest_orders(orders).select(
         "order_id",
         F.when(F.col(DELIVERED).isNotNull(), whole_days(DELIVERED, TS)).alias("days"),
         F.when(F.col(DELIVERED).isNotNull() & F.col(ESTIMATED).isNotNull(), F.col(DELIVERED) > F.col(ESTIMATED))
         .alias("late"),
     )
-    review_means = (
+    review_sums = (
         order_reviews.select("review_id", "order_id", "review_score")
         .distinct()
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.sum("review_score").alias("rs"), F.count("review_score").alias("rn"))
     )
-    delivery = (
-        pairs.join(cur, "order_id")
-        .groupBy("seller_id")
-        .agg(
-            F.avg("days").alias("avg_delivery_days"),
-            F.avg(F.col("late").cast("double")).alias("late_share"),
-        )
-    )
-    reviews = (
-        pairs.join(review_means, "order_id")
-        .groupBy("seller_id")
-        .agg(F.try_divide(F.sum("rs").cast("double"), F.sum("rn")).alias("avg_review_score"))
+    facts = per_pair.join(cur, "order_id", "left").join(review_sums, "order_id", "left")
+    agg = facts.groupBy("seller_id").agg(
+        F.count("order_id").alias("orders"),
+        F.sum("_items").cast("long").alias("items"),
+        F.sum("_rev").cast("decimal(18,2)").alias("revenue"),
+        F.sum("_fr").cast("decimal(18,2)").alias("freight"),
+        F.avg("days").alias("avg_delivery_days"),
+        F.avg(F.col("late").cast("double")).alias("late_share"),
+        F.try_divide(F.sum("rs").cast("double"), F.sum("rn")).cast("double").alias("avg_review_score"),
     )
     states = (
         sellers.where(F.col("seller_id").isNotNull())
         .groupBy("seller_id")
         .agg(F.min("seller_state").alias("seller_state"))
     )
-    return (
-        volume.join(states, "seller_id", "left")
-        .join(delivery, "seller_id", "left")
-        .join(reviews, "seller_id", "left")
-        .select(
-            "seller_id",
-            "seller_state",
-            "orders",
-            "items",
-            "revenue",
-            "freight",
-            "avg_delivery_days",
-            "late_share",
-            F.col("avg_review_score").cast("double"),
-        )
+    return agg.join(states, "seller_id", "left").select(
+        "seller_id",
+        "seller_state",
+        "orders",
+        "items",
+        "revenue",
+        "freight",
+        "avg_delivery_days",
+        "late_share",
+        "avg_review_score",
     )
 
 
@@ -109,27 +109,26 @@ FROM v LEFT JOIN st USING (seller_id) LEFT JOIN d USING (seller_id) LEFT JOIN r
 
 
 def seller_handoff_delays(order_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """How often and how late each seller hands items to the carrier past its deadline."""
-    sellers = order_items.where(F.col("seller_id").isNotNull()).select("seller_id").distinct()
+    """How often and how late each seller hands items to the carrier past its deadline.
+
+    One pass over the items: each row is left-joined to its current order's
+    carrier date and counts as a unit when both dates are present, so sellers
+    with no units still appear with 0.
+    """
     cur = latest_orders(orders).where(F.col(CARRIER).isNotNull()).select("order_id", CARRIER)
-    units = (
-        order_items.where(F.col("seller_id").isNotNull() & F.col("shipping_limit_date").isNotNull())
+    rows = (
+        order_items.where(F.col("seller_id").isNotNull())
         .select("seller_id", "order_id", "shipping_limit_date")
-        .join(cur, "order_id")
+        .join(cur, "order_id", "left")
     )
-    late = F.col(CARRIER) > F.col("shipping_limit_date")
-    agg = units.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("items"),
+    unit = F.col("shipping_limit_date").isNotNull() & F.col(CARRIER).isNotNull()
+    late = unit & (F.col(CARRIER) > F.col("shipping_limit_date"))
+    agg = rows.groupBy("seller_id").agg(
+        F.count_if(unit).alias("items"),
         F.count_if(late).alias("late_handoffs"),
         F.avg(F.when(late, hours_between(CARRIER, "shipping_limit_date"))).alias("avg_hours_late"),
     )
-    out = sellers.join(agg, "seller_id", "left").select(
-        "seller_id",
-        F.coalesce("items", F.lit(0)).cast("long").alias("items"),
-        F.coalesce("late_handoffs", F.lit(0)).cast("long").alias("late_handoffs"),
-        "avg_hours_late",
-    )
-    return out.select(
+    return agg.select(
         "seller_id",
         "items",
         "late_handoffs",
