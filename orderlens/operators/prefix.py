@@ -19,6 +19,11 @@ def count_below(df: DataFrame, value: str, out: str, buckets: int = 64) -> DataF
 
     Null values get a null count and are not counted for others.
     """
+    return df.join(below_counts(df, value, out, buckets), value, "left")
+
+
+def below_counts(df: DataFrame, value: str, out: str, buckets: int = 64) -> DataFrame:
+    """One row per distinct non-null `value` of `df`: (value, rows of df strictly below it)."""
     hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
     probs = [i / buckets for i in range(1, buckets)]
     # The cut points are a fixed-size list (buckets - 1 values), not data.
@@ -38,7 +43,6 @@ def count_below(df: DataFrame, value: str, out: str, buckets: int = 64) -> DataF
         F.sum("_c").over(Window.partitionBy("_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),
     )
-    ranked = bucketed.select(value, "_b", inside.alias("_in")).join(offsets, "_b").select(
+    return bucketed.select(value, "_b", inside.alias("_in")).join(offsets, "_b").select(
         value, (F.col("_off") + F.col("_in")).cast("long").alias(out)
     )
-    return df.join(ranked, value, "left")

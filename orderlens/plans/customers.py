@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import MONEY, money_sum, month_start, whole_days
 from orderlens.operators import latest_orders
 from orderlens.operators.latest import CURRENT_ORDERS_CTE
-from orderlens.operators.prefix import count_below
+from orderlens.operators.prefix import below_counts
 
 TS = "order_purchase_timestamp"
 PERSON = "customer_unique_id"
@@ -108,10 +108,14 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, payments: DataFrame) -
     ).checkpoint(eager=True)
     n = base.agg(F.count(F.lit(1))).scalar()
     # Larger recency is worse: count those with a strictly larger value.
-    scored = base.withColumn("_neg_rec", -F.col("recency_days"))
-    scored = count_below(scored, "_neg_rec", "_w_r")
-    scored = count_below(scored, "frequency", "_w_f")
-    scored = count_below(scored, "monetary", "_w_m")
+    base = base.withColumn("_neg_rec", -F.col("recency_days"))
+    # Each measure's counts come straight from the materialised base, then
+    # all three are joined back to it.
+    scored = (
+        base.join(below_counts(base, "_neg_rec", "_w_r"), "_neg_rec", "left")
+        .join(below_counts(base, "frequency", "_w_f"), "frequency", "left")
+        .join(below_counts(base, "monetary", "_w_m"), "monetary", "left")
+    )
 
     def score(w: str):
         return (F.lit(1) + F.floor(F.col(w) * 5 / n)).cast("int")

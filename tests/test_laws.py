@@ -83,3 +83,16 @@ def test_orphan_report_keeps_empty_children(spark, sf001):
     assert len(rows) == len(FOREIGN_KEYS)
     empty = rows[("payments.order_id", "shop_orders.order_id")]
     assert (empty["child_rows"], empty["null_keys"], empty["orphan_rows"]) == (0, 0, 0)
+
+
+def test_count_below_matches_brute_force(spark):
+    from orderlens.operators.prefix import count_below
+
+    # Made-up values with heavy ties, a null and a long tail.
+    values = [1] * 50 + [2] * 7 + [None] * 3 + list(range(3, 300)) + [5] * 20
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
+    got = {r["id"]: r["below"] for r in count_below(df, "v", "below", buckets=8).collect()}
+    non_null = [v for v in values if v is not None]
+    for i, v in enumerate(values):
+        expected = None if v is None else sum(1 for x in non_null if x < v)
+        assert got[i] == expected, (i, v)
