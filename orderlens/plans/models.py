@@ -8,6 +8,7 @@ order (never per item pair), then assembled into one vector per row.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,6 +28,8 @@ DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"
 CUTOFF = "2018-06-01"
 
+log = logging.getLogger(__name__)
+
 # Facts known when the order is placed.
 PURCHASE_FEATURES = [
     "promised_days",
@@ -177,6 +180,18 @@ def auc(scored: DataFrame, score: str, label: str) -> float:
 def _save(model: PipelineModel, metrics: DataFrame, model_dir: str) -> None:
     model.write().overwrite().save(os.path.join(model_dir, "model"))
     metrics.write.mode("overwrite").parquet(os.path.join(model_dir, "metrics"))
+    for row in metrics.collect():
+        log.info("%s %s = %.4f (cutoff %s)", model_dir, row["metric"], row["value"], row["cutoff"])
+
+
+def saved_metrics(spark, model_dir: str) -> DataFrame:
+    """The metrics stored next to a saved model (held-out area under the ROC curve)."""
+    return spark.read.parquet(os.path.join(model_dir, "metrics"))
+
+
+def load_model(model_dir: str) -> PipelineModel:
+    """The saved pipeline, ready to score new feature rows."""
+    return PipelineModel.load(os.path.join(model_dir, "model"))
 
 
 def late_delivery_model(
