@@ -9,6 +9,7 @@ type fails the whole load instead of becoming null.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,13 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(csv_reader(spark, table).csv(path), table)
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created (through Hadoop, for any store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def ingest_tables(
     spark: SparkSession, csv_dir: str, out_dir: str, tables: tuple[str, ...] = TABLE_NAMES
 ) -> DataFrame:
@@ -57,11 +65,19 @@ def ingest_tables(
     `out_dir` becomes a dataset folder (`<table>.parquet` per table) that every
     job in orderlens.jobs can read.
 
-    Each stored table replaces any earlier copy, so a rerun leaves identical
+    All files are first parsed into a staging folder made for this run; only
+    when every table has loaded without a malformed value are the stored
+    tables replaced, so a failed load leaves the earlier tables untouched.
+    Each stored table replaces its earlier copy, so a rerun leaves identical
     tables.  Returns one row per table: table_name and row_count, the data
     rows loaded (read back from the stored table).
     """
-    write_dataset({t: read_csv(spark, os.path.join(csv_dir, f"{t}.csv"), t) for t in tables}, out_dir)
+    staging = os.path.join(out_dir, f"_staging-{uuid.uuid4().hex}")
+    try:
+        write_dataset({t: read_csv(spark, os.path.join(csv_dir, f"{t}.csv"), t) for t in tables}, staging)
+        write_dataset({t: spark.read.parquet(table_path(staging, t)) for t in tables}, out_dir)
+    finally:
+        _remove_own_folder(spark, staging)
     counts = [
         spark.read.parquet(table_path(out_dir, t)).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(t).alias("table_name"), "row_count")

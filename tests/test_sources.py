@@ -215,3 +215,27 @@ def test_write_dataset_replaces_earlier_copies(spark, sf001, scratch):
     write_dataset(tables, scratch)
     for t, df in tables.items():
         assert _same(read_table(spark, scratch, t), df)
+
+
+def test_failed_ingest_leaves_stored_tables_untouched(spark, sf001, scratch):
+    csv_dir, out = f"{scratch}/csv", f"{scratch}/tables"
+    for t in TABLE_NAMES:
+        spark.read.parquet(table_path(sf001, t)).limit(20).write.option("header", True).option(
+            "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"
+        ).csv(f"{csv_dir}/{t}.csv")
+    ingest_tables(spark, csv_dir, out)
+    before = read_table(spark, out, "customers").count()
+    # A made-up malformed export: text in the integer zip column.
+    _write(
+        f"{scratch}/bad/customers.csv",
+        "customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\nc1,u1,abc,x,SP\n",
+    )
+    for t in TABLE_NAMES:
+        if t != "customers":
+            spark.read.csv(f"{csv_dir}/{t}.csv", header=True).limit(1).write.option("header", True).csv(
+                f"{scratch}/bad/{t}.csv"
+            )
+    with pytest.raises(Exception):
+        ingest_tables(spark, f"{scratch}/bad", out)
+    assert read_table(spark, out, "customers").count() == before
+    assert read_table(spark, out, "payments").count() == 20
