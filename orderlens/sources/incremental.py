@@ -21,6 +21,7 @@ from orderlens.schemas import conform, schema
 from orderlens.sources.csv_files import csv_reader
 
 RUN = "load_run"
+LEDGER_SCHEMA = "source_file string, rows long, load_run string"
 
 
 def _file_name(path_col) -> F.Column:
@@ -28,12 +29,28 @@ def _file_name(path_col) -> F.Column:
 
 
 def _ledger(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
+    if not _list_files(spark, ledger_dir, ".parquet"):
+        return None
     try:
-        return spark.read.parquet(ledger_dir)
+        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
     except AnalysisException:
         return None
 
 
+def _list_files(spark: SparkSession, folder: str, suffix: str) -> dict[str, str]:
+    """File names in `folder` ending in `suffix`, mapped to their full paths."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    return {
+        st.getPath().getName(): st.getPath().toString()
+        for st in fs.listStatus(path)
+        if st.isFile() and st.getPath().getName().endswith(suffix)
+    }
+
+
 def load_new_order_files(spark: SparkSession, landing_dir: str, table_dir: str, ledger_dir: str) -> int:
     """Load every CSV file in `landing_dir` not loaded before; return how many.
 
@@ -41,16 +58,12 @@ def load_new_order_files(spark: SparkSession, landing_dir: str, table_dir: str,
     (append-only, one folder per run); a value that fails its type fails the
     whole run before anything is committed.
     """
-    listed = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .load(landing_dir)
-        .select("path", _file_name(F.col("path")).alias("source_file"))
-    )
+    # File names are metadata, one per file: listed through the Hadoop file
+    # system (any store) and compared with the ledger's names on the driver.
+    listed = _list_files(spark, landing_dir, ".csv")
     done = _ledger(spark, ledger_dir)
-    new = listed if done is None else listed.join(done.select("source_file"), "source_file", "left_anti")
-    # File names only (one row per file): the list the CSV reader needs.
-    todo = sorted((r["source_file"], r["path"]) for r in new.collect())
+    loaded = set() if done is None else {r[0] for r in done.select("source_file").distinct().collect()}
+    todo = sorted((name, path) for name, path in listed.items() if name not in loaded)
     if not todo:
         return 0
     run_id = uuid.uuid4().hex
@@ -58,13 +71,14 @@ def load_new_order_files(spark: SparkSession, landing_dir: str, table_dir: str,
     typed = conform(rows, "shop_orders").withColumn("source_file", _file_name(F.input_file_name()))
     run_rows = os.path.join(table_dir, f"{RUN}={run_id}")
     typed.write.mode("errorifexists").parquet(run_rows)
-    # Count what was stored, per file, so the ledger matches the table.
-    stored = spark.read.parquet(run_rows).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    names = spark.createDataFrame([(n,) for n, _ in todo], "source_file string")
-    ledger = names.join(stored, "source_file", "left").select(
-        "source_file", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), F.lit(run_id).alias(RUN)
-    )
-    ledger.coalesce(1).write.mode("append").parquet(ledger_dir)
+    # Count what was stored, per file (one row per file), so the ledger
+    # matches the table; files that held only a header count 0.
+    stored = {
+        r["source_file"]: r["rows"]
+        for r in spark.read.parquet(run_rows).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).collect()
+    }
+    entries = [(name, int(stored.get(name, 0)), run_id) for name, _ in todo]
+    spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_dir)
     return len(todo)
 
 
