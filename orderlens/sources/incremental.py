@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -70,14 +70,14 @@ def load_new_order_files(spark: SparkSession, landing_dir: str, table_dir: str,
     rows = csv_reader(spark, "shop_orders").csv([p for _, p in todo])
     typed = conform(rows, "shop_orders").withColumn("source_file", _file_name(F.input_file_name()))
     run_rows = os.path.join(table_dir, f"{RUN}={run_id}")
-    typed.write.mode("errorifexists").parquet(run_rows)
-    # Count what was stored, per file (one row per file), so the ledger
-    # matches the table; files that held only a header count 0.
-    stored = {
-        r["source_file"]: r["rows"]
-        for r in spark.read.parquet(run_rows).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).collect()
-    }
-    entries = [(name, int(stored.get(name, 0)), run_id) for name, _ in todo]
+    # Rows per file are counted while they are written (an observation on
+    # the write, one count per file of this run), so the ledger matches the
+    # stored rows without reading them back; header-only files count 0.
+    seen = Observation(f"load_{run_id}")
+    counts = [F.count_if(F.col("source_file") == name).alias(f"f{i}") for i, (name, _) in enumerate(todo)]
+    typed.observe(seen, *counts).write.mode("errorifexists").parquet(run_rows)
+    stored = seen.get
+    entries = [(name, int(stored.get(f"f{i}", 0) or 0), run_id) for i, (name, _) in enumerate(todo)]
     spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_dir)
     return len(todo)
 
