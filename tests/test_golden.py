@@ -200,3 +200,37 @@ def test_monthly_orders_by_payment_type(t):
 
 def test_orders_by_installments(t):
     assert sorted(rows(payments.orders_by_installments(t["payments"]))) == [(2, 1), (3, 2)]
+
+
+def test_review_date_parse_cases(spark):
+    from orderlens.plans.reviews import review_date_parse, review_date_quarantine
+
+    # Made-up review dates in the layouts the feed uses, plus bad ones.
+    rows = [
+        ("r1", "o1", 5, "2017-10-15 00:30:00", "2017-10-16 10:00:00"),
+        ("r2", "o2", 4, "2017-10-15", "  2017-10-16 10:00:00 "),
+        ("r3", "o3", 3, "15/10/2017", None),
+        ("r4", "o4", 2, "31/02/2018", "2018-03-01 25:00:00"),
+        ("r5", "o5", 1, "yesterday", "2018-03-01 08:00"),
+        ("r6", "o6", None, None, None),
+    ]
+    df = conform(
+        spark.createDataFrame(
+            rows,
+            "review_id string, order_id string, review_score int, review_creation_date string, "
+            "review_answer_timestamp string",
+        ),
+        "order_reviews",
+    )
+    got = {r["review_id"]: r for r in review_date_parse(df).collect()}
+    assert got["r1"]["review_created"] == ts("2017-10-15 00:30:00") and not got["r1"]["bad_date"]
+    assert got["r2"]["review_created"] == ts("2017-10-15 00:00:00")
+    assert got["r2"]["review_answered"] == ts("2017-10-16 10:00:00") and not got["r2"]["bad_date"]
+    assert got["r3"]["review_created"] == ts("2017-10-15 00:00:00") and got["r3"]["review_answered"] is None
+    assert not got["r3"]["bad_date"]
+    assert got["r4"]["review_created"] is None and got["r4"]["review_answered"] is None and got["r4"]["bad_date"]
+    assert got["r5"]["review_created"] is None and got["r5"]["bad_date"]
+    assert got["r6"]["bad_date"] is False and got["r6"]["review_created"] is None
+    quarantined = {r["review_id"]: r for r in review_date_quarantine(df).collect()}
+    assert set(quarantined) == {"r4", "r5"}
+    assert quarantined["r5"]["review_creation_date"] == "yesterday"
