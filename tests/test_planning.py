@@ -24,6 +24,7 @@ def test_forecast_follows_the_history(spark, sf001):
     rows = fc.where(F.col("customer_state") == "SP").orderBy("step").collect()
     assert [r["step"] for r in rows] == [1, 2, 3]
     assert all(r["forecast_orders"] > 0 for r in rows)
+    assert all(r["backtest_mape"] is not None and 0 <= r["backtest_mape"] < 1 for r in rows)
 
 
 def test_zones_partition_the_zips(spark, sf001):
