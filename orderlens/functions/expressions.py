@@ -71,7 +71,9 @@ def half_up_mean(total: Column, n: Column) -> Column:
     """
     s = (total.cast("decimal(38,2)") * F.lit(100)).cast("decimal(38,0)")
     nn = n.cast("decimal(38,0)")
-    quotient = F.floor((F.abs(s) * F.lit(2) + nn) / (nn * F.lit(2)))
+    top, bottom = F.abs(s) * F.lit(2) + nn, nn * F.lit(2)
+    # Without its remainder the quotient is whole, so decimal division cannot round it.
+    quotient = ((top - top % bottom) / bottom).cast("long")
     cents = F.when(nn > 0, F.signum(s).cast("long") * quotient)
     return (cents.cast("decimal(38,0)") / F.lit(100)).cast(MONEY)
 

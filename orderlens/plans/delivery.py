@@ -91,7 +91,7 @@ def delivery_time_extremes(customers: DataFrame, orders: DataFrame, k: int = 5)
     agg = j.groupBy("customer_state").agg(F.sum("d").alias("_s"), F.count("d").alias("_n"))
     means = agg.select(
         "customer_state",
-        F.try_divide(F.col("_s").cast("decimal(38,0)"), F.col("_n")).alias("_exact"),
+        F.try_divide(F.col("_s").cast("double"), F.col("_n")).alias("_exact"),
         half_up_mean(F.col("_s"), F.col("_n")).alias("avg_delivery_time"),
     ).checkpoint(eager=True)
     return extremes(means, "_exact", "customer_state", k, "High", "Low").drop("_exact")
@@ -230,6 +230,7 @@ def undelivered_backlog_aging(orders: DataFrame, as_of: str | None = None) -> Da
 
     Open: no delivery date, not canceled or unavailable, purchased at or
     before as_of (default: the greatest purchase time, a scalar subquery).
+    Orders without a promised date have no age and are left out.
     """
     clock = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else orders.agg(F.max(TS)).scalar()
     # The clock is referenced once, as a column, so it is computed once.
@@ -238,6 +239,7 @@ def undelivered_backlog_aging(orders: DataFrame, as_of: str | None = None) -> Da
         F.col(DELIVERED).isNull()
         & ~F.col("order_status").isin("canceled", "unavailable")
         & (F.col(TS) <= F.col("_clock"))
+        & F.col(ESTIMATED).isNotNull()
     ).select(whole_days(F.col("_clock"), ESTIMATED).alias("age"))
     age = F.col("age")
     label = F.when(age < 0, F.lit("not_due")).otherwise(band(age, BACKLOG_BANDS))
@@ -249,7 +251,7 @@ def _backlog_sql() -> str:
     return f"""
 WITH {CURRENT_ORDERS_CTE}, o AS (
   SELECT {age} AS age FROM current_orders
-  WHERE order_delivered_customer_date IS NULL
+  WHERE order_delivered_customer_date IS NULL AND order_estimated_delivery_date IS NOT NULL
     AND order_status NOT IN ('canceled', 'unavailable')
     AND order_purchase_timestamp <= (SELECT max(order_purchase_timestamp) FROM shop_orders)
 )

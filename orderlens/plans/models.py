@@ -120,43 +120,6 @@ def purchase_features(
     )
 
 
-def seller_prior(
-    pairs: DataFrame,
-    labels: DataFrame,
-    key: str,
-    label: str,
-    is_train: str,
-    smoothing: float = 20.0,
-    folds: int = 5,
-) -> DataFrame:
-    """Per unit (`key`), the smoothed past rate of `label` among its sellers.
-
-    `pairs` maps units to sellers (distinct (key, seller_id)); `labels` has one
-    row per unit with its 0/1 label and whether it is a training unit.  Seller
-    rates come from training units only, shrunk toward the overall training
-    rate by `smoothing` pseudo-units.  Training units are split into `folds`
-    by a hash of their key, and each one's rate is computed from the other
-    folds only (out-of-fold), so no training row's own label leaks into its
-    feature; units to be scored use all training units.  Returns key,
-    seller_rate_max and seller_rate_mean.
-    """
-    fold = F.when(F.col(is_train), F.pmod(F.xxhash64(key), F.lit(folds))).otherwise(F.lit(-1))
-    lab = labels.select(key, label, is_train, fold.alias("_fold"))
-    unit_sellers = pairs.join(lab, key)
-    per_fold = (
-        unit_sellers.where(F.col(is_train))
-        .groupBy("seller_id", "_fold")
-        .agg(F.sum(label).alias("_fs"), F.count(F.lit(1)).alias("_fn"))
-    )
-    per_seller = per_fold.groupBy("seller_id").agg(F.sum("_fs").alias("_s"), F.sum("_fn").alias("_n"))
-    overall = lab.where(F.col(is_train)).agg(F.avg(label)).scalar()
-    j = unit_sellers.join(per_seller, "seller_id", "left").join(per_fold, ["seller_id", "_fold"], "left")
-    s_ = F.coalesce("_s", F.lit(0.0)) - F.coalesce("_fs", F.lit(0.0))
-    n_ = F.coalesce("_n", F.lit(0)) - F.coalesce("_fn", F.lit(0))
-    rate = (s_ + F.lit(smoothing) * overall) / (n_ + F.lit(smoothing))
-    return j.groupBy(key).agg(F.max(rate).alias("seller_rate_max"), F.avg(rate).alias("seller_rate_mean"))
-
-
 def _pipeline(
     categoricals: list[tuple[str, str]], numeric: list[str], label: str, seed: int, max_iter: int
 ) -> Pipeline:
@@ -203,7 +166,7 @@ def late_delivery_model(
     geolocation: DataFrame,
     model_dir: str,
     cutoff: str = CUTOFF,
-    max_iter: int = 20,
+    max_iter: int = 40,
 ) -> DataFrame:
     """Train on delivered orders before `cutoff`; score those from it on.
 
@@ -211,26 +174,15 @@ def late_delivery_model(
     purchase are used.  The fitted pipeline and a metrics table (held-out
     area under the ROC curve) are saved under `model_dir`.
     """
-    cur = latest_orders(orders).where(
-        (F.col("order_status") == "delivered") & F.col(DELIVERED).isNotNull() & F.col(ESTIMATED).isNotNull()
+    cur = (
+        latest_orders(orders)
+        .where((F.col("order_status") == "delivered") & F.col(DELIVERED).isNotNull() & F.col(ESTIMATED).isNotNull())
+        .checkpoint()
     )
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    labels = cur.select(
-        "order_id",
-        (F.col(DELIVERED) > F.col(ESTIMATED)).cast("double").alias("late"),
-        (F.col(TS) < cut).alias("_train"),
-    )
-    pairs = order_items.select("order_id", "seller_id").where(F.col("seller_id").isNotNull()).distinct()
-    prior = seller_prior(pairs, labels, "order_id", "late", "_train")
-    feats = (
-        purchase_features(cur, order_items, products, customers, sellers, geolocation)
-        .join(labels.drop("_train"), "order_id")
-        .join(prior, "order_id", "left")
-    )
-    numeric = [c for c in PURCHASE_FEATURES if c not in ("state_idx", "seller_state_idx")] + [
-        "seller_rate_max",
-        "seller_rate_mean",
-    ]
+    labels = cur.select("order_id", (F.col(DELIVERED) > F.col(ESTIMATED)).cast("double").alias("late"))
+    feats = purchase_features(cur, order_items, products, customers, sellers, geolocation).join(labels, "order_id")
+    numeric = [c for c in PURCHASE_FEATURES if c not in ("state_idx", "seller_state_idx")]
     # Indexers, the booster and scoring each read the features: build them once.
     feats = _fill(feats, numeric).checkpoint(eager=True)
     train = feats.where(F.col(TS) < cut)
@@ -263,7 +215,7 @@ def low_review_model(
     geolocation: DataFrame,
     model_dir: str,
     cutoff: str = CUTOFF,
-    max_iter: int = 20,
+    max_iter: int = 40,
 ) -> DataFrame:
     """Score reviews for the risk of a poor score (1 or 2).
 
@@ -271,7 +223,7 @@ def low_review_model(
     Features are order, delivery, item and customer facts, never the score
     or review text.  Trained before `cutoff`, applied from it on.
     """
-    cur = latest_orders(orders)
+    cur = latest_orders(orders).checkpoint()
     units = (
         order_reviews.where(F.col("review_score").isNotNull())
         .select("review_id", "order_id", "review_score")
@@ -290,26 +242,10 @@ def low_review_model(
         (days_between("order_approved_at", TS) * 24).alias("approval_hours"),
     )
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    unit_time = units.join(cur.select("order_id", TS), "order_id").select(
-        F.concat_ws("|", "review_id", "order_id").alias("_unit"), "order_id", "low", (F.col(TS) < cut).alias("_train")
-    )
-    pairs = (
-        order_items.select("order_id", "seller_id")
-        .where(F.col("seller_id").isNotNull())
-        .distinct()
-        .join(unit_time.select("_unit", "order_id"), "order_id")
-        .select("_unit", "seller_id")
-    )
-    prior = seller_prior(pairs, unit_time, "_unit", "low", "_train")
-    feats = (
-        units.withColumn("_unit", F.concat_ws("|", "review_id", "order_id"))
-        .join(base, "order_id")
-        .join(delivery, "order_id")
-        .join(prior, "_unit", "left")
-    )
+    feats = units.join(base, "order_id").join(delivery, "order_id")
     numeric = [
         c for c in PURCHASE_FEATURES + DELIVERY_FEATURES if c not in ("state_idx", "seller_state_idx", "status_idx")
-    ] + ["seller_rate_max", "seller_rate_mean"]
+    ]
     # Indexers, the booster and scoring each read the features: build them once.
     feats = _fill(feats, numeric).checkpoint(eager=True)
     train = feats.where(F.col(TS) < cut)

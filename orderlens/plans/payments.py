@@ -63,7 +63,7 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
         .checkpoint(eager=True)
     )
     total = per_type.agg(F.sum("_v")).scalar()
-    share = F.when(total != 0, F.col("_v") / total).cast("double")
+    share = F.when(total != 0, F.col("_v").cast("double") / total.cast("double"))
     return per_type.select(
         "payment_type", "orders", F.col("_v").cast("decimal(18,2)").alias("value"), share.alias("value_share")
     )
@@ -197,7 +197,7 @@ def installment_interest_by_type(payments: DataFrame, order_items: DataFrame) ->
         "cost_total",
         F.col("_p").cast("decimal(18,2)").alias("premium_total"),
         half_up_mean(F.col("_p"), F.col("_n")).alias("avg_premium"),
-        F.when(F.col("cost_total") != 0, F.col("_p") / F.col("cost_total")).cast("double").alias("premium_rate"),
+        F.when(F.col("cost_total") != 0, F.col("_p").cast("double") / F.col("cost_total").cast("double")).alias("premium_rate"),
     )
 
 

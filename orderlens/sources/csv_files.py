@@ -17,24 +17,23 @@ from pyspark.sql import functions as F
 from orderlens.schemas import TABLE_NAMES, conform, schema
 from orderlens.sources.tables import table_path, write_dataset
 
-# Tables whose free-text fields may hold line breaks.  Only these are read in
-# multiLine mode, which stops Spark splitting one file across tasks.
-_MULTILINE = {"order_reviews"}
-
 # Timestamp layout of the exports: wall-clock time with no zone.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def csv_reader(spark: SparkSession, table: str, multiline: bool | None = None):
-    """A DataFrameReader configured for the export dialect of `table`."""
-    ml = table in _MULTILINE if multiline is None else multiline
+def csv_reader(spark: SparkSession, table: str):
+    """A DataFrameReader configured for the export dialect of `table`.
+
+    Any text may hold line breaks, so one task reads a whole file.  Split
+    large exports into several files to load them in parallel.
+    """
     return (
         spark.read.schema(schema(table))
         .option("header", True)
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", ml)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")

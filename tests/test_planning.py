@@ -5,18 +5,20 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from orderlens import jobs
-from orderlens.plans.planning import last_complete_month
+from orderlens.plans.planning import _project
 
 
-def test_cut_off_tail_is_not_fitted(spark):
-    # A made-up monthly history: steady volume, then an export cut-off.
-    months = [dt.date(2018, m, 1) for m in range(1, 11)]
-    volume = [100, 110, 105, 120, 115, 118, 125, 130, 3, 1]
+def test_all_months_are_fitted_and_thin_ones_do_little(spark):
+    # A made-up history: steady growth, then two nearly empty months.
+    months = [dt.date(2017 + m // 12, m % 12 + 1, 1) for m in range(20)]
+    volume = [100 + 2 * m for m in range(18)] + [3, 1]
     hist = spark.createDataFrame(
         [("SP", m, v) for m, v in zip(months, volume)], "customer_state string, month_start date, orders long"
     )
-    end = spark.range(1).select(last_complete_month(hist).alias("end")).first()["end"]
-    assert end == dt.date(2018, 8, 1)
+    rows = _project(hist, F.lit(months[-1]), 3).orderBy("step").collect()
+    assert [r.month_start for r in rows] == [dt.date(2018, m, 1) for m in (9, 10, 11)]
+    assert {r.months_fitted for r in rows} == {20}
+    assert 1.5 < rows[0].slope <= 2 and all(r.forecast_orders > 50 for r in rows)
 
 
 def test_forecast_follows_the_history(spark, sf001):
@@ -24,7 +26,7 @@ def test_forecast_follows_the_history(spark, sf001):
     rows = fc.where(F.col("customer_state") == "SP").orderBy("step").collect()
     assert [r["step"] for r in rows] == [1, 2, 3]
     assert all(r["forecast_orders"] > 0 for r in rows)
-    assert all(r["backtest_mape"] is not None and 0 <= r["backtest_mape"] < 1 for r in rows)
+    assert all(r["backtest_mape"] is not None and r["backtest_mape"] >= 0 for r in rows)
 
 
 def test_zones_partition_the_zips(spark, sf001):

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import latest_orders
 from orderlens.plans.delivery import undelivered_backlog_aging
-from orderlens.plans.models import seller_prior
 from orderlens.plans.places import canonical_city_per_zip
 from orderlens.schemas import conform, schema
 
@@ -62,27 +61,9 @@ def test_backlog_bands(spark):
         ("d", "c", "shipped", clock, None, None, None, "2018-02-21 00:00:00"),  # 8
         ("e", "c", "shipped", clock, None, None, None, "2017-12-01 00:00:00"),  # 90
         ("f", "c", "shipped", clock, None, None, None, "2017-11-30 00:00:00"),  # 91
+        ("n", "c", "shipped", clock, None, None, None, None),  # no promised date
         ("g", "c", "canceled", clock, None, None, None, "2017-01-01 00:00:00"),  # not open
         ("h", "c", "delivered", clock, None, None, "2018-02-01 00:00:00", "2017-01-01 00:00:00"),  # delivered
     ]
     got = {r["age_band"]: r["orders"] for r in undelivered_backlog_aging(_orders(spark, rows)).collect()}
     assert got == {"not_due": 1, "0-7": 2, "8-30": 1, "31-90": 1, "91+": 1}
-
-
-def test_seller_prior_uses_other_folds_only(spark):
-    # Made-up labels: one seller, many training units, one unit to score.
-    units = [(f"u{i}", i % 2 == 0, True) for i in range(40)] + [("new", False, False)]
-    labels = spark.createDataFrame(
-        [(u, 1.0 if y else 0.0, tr) for u, y, tr in units], "unit string, y double, train boolean"
-    )
-    pairs = labels.select("unit", F.lit("s1").alias("seller_id"))
-    got = {r["unit"]: r["seller_rate_max"] for r in seller_prior(pairs, labels, "unit", "y", "train").collect()}
-    # The unit to score sees all 40 training units: (20 + 20 * 0.5) / (40 + 20).
-    assert abs(got["new"] - 0.5) < 1e-12
-    # A training unit sees only the units of the other folds (brute force).
-    folds = {r[0]: r[1] for r in labels.select("unit", F.pmod(F.xxhash64("unit"), F.lit(5))).collect()}
-    train = [(u, 1.0 if y else 0.0) for u, y, tr in units if tr]
-    for u, _ in train:
-        others = [y for v, y in train if folds[v] != folds[u]]
-        expected = (sum(others) + 20 * 0.5) / (len(others) + 20)
-        assert abs(got[u] - expected) < 1e-12, u
