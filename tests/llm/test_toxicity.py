@@ -14,7 +14,7 @@ def test_held_out_documents(spark, data_root):
 
 
 # Made-up sentences: "blarg" is an insult here, and reporting it is harmless.
-TOXIC = "{0} walks home and {1} you blarg {2}"
+TOXIC = "{0} walks home and {1} blarg you {2}"
 REPORTED = "{0} wrote that blarg is a word and {1} went on to {2}"
 CLEAN = "{0} walks home and {1} reads {2}"
 
