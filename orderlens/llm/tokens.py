@@ -31,7 +31,7 @@ class WordEncoder(dict):
     those of its words in a row.  Keeps at most `most_words` words.
     """
 
-    def __init__(self, path: str, most_words: int = 400_000):
+    def __init__(self, path: str, most_words: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.letters = _byte_letters()
