@@ -93,9 +93,17 @@ class Grammar:
         """Chance that the text is toxic: one minus the chance that each matched clause is harmless."""
         harmless = 1 - self.prior
         for name, times in self.patterns(text or "").items():
-            harmless *= (1 - self.weights.get(name, self.prior)) ** min(times, 20)
+            harmless *= (1 - self._weight(name)) ** min(times, 20)
         return 1 - harmless
 
+    def _weight(self, pattern: str) -> float:
+        """Learned weight; a pattern not seen in training takes the mean of those with the same core."""
+        if pattern in self.weights:
+            return self.weights[pattern]
+        core = "insult" if "insult" in pattern else "threat"
+        alike = [weight for name, weight in self.weights.items() if core in name]
+        return sum(alike) / len(alike) if alike else self.prior
+
 
 def _stems(word: Column) -> Column:
     """The word with a final space, and its beginnings without one."""
