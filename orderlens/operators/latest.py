@@ -43,9 +43,10 @@ def ranked_struct(prefix: str = "") -> Column:
 def latest_orders(orders: DataFrame) -> DataFrame:
     """One current row per non-null order_id, declared columns copied unchanged.
 
-    Planned as a hash aggregate of `max(struct)`: each task keeps one partial
-    winner per order before the shuffle on order_id, so repeated snapshots
-    never travel and a hot order id cannot overload a task.
+    Each task keeps one partial winner per order before the shuffle on
+    order_id, so repeated snapshots never travel and a hot order id cannot
+    overload a task.  Spark plans both steps as sort aggregates, since the
+    rows hold text.
     """
     best = (
         orders.where(F.col("order_id").isNotNull())
@@ -55,6 +56,12 @@ def latest_orders(orders: DataFrame) -> DataFrame:
     return best.select(*[F.col("_best." + c).alias(c) for c in ORDER_COLUMNS])
 
 
+def is_open() -> Column:
+    """Whether an order is on its way: not delivered, canceled or unavailable. False without a status."""
+    waiting = F.col("order_delivered_customer_date").isNull() & ~F.col("order_status").isin("canceled", "unavailable")
+    return F.coalesce(waiting, F.lit(False))
+
+
 # The current-row rule in plain SQL, as a CTE named current_orders over the
 # shop_orders view.
 CURRENT_ORDERS_CTE = """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import band, half_up_mean, haversine_km, whole_days
-from orderlens.operators import extremes, latest_orders, top_k
+from orderlens.operators import extremes, is_open, latest_orders, top_k
 from orderlens.plans.geography import customer_orders
 from orderlens.operators.latest import CURRENT_ORDERS_CTE
 from orderlens.plans.places import ZIP_CENTROIDS_SQL, zip_centroids
@@ -234,13 +234,8 @@ def undelivered_backlog_aging(orders: DataFrame, as_of: str | None = None) -> Da
     """
     clock = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else orders.agg(F.max(TS)).scalar()
     # The clock is referenced once, as a column, so it is computed once.
-    cur = latest_orders(orders).select(TS, ESTIMATED, DELIVERED, "order_status", clock.alias("_clock"))
-    open_orders = cur.where(
-        F.col(DELIVERED).isNull()
-        & ~F.col("order_status").isin("canceled", "unavailable")
-        & (F.col(TS) <= F.col("_clock"))
-        & F.col(ESTIMATED).isNotNull()
-    ).select(whole_days(F.col("_clock"), ESTIMATED).alias("age"))
+    cur = latest_orders(orders).where(is_open()).select(TS, ESTIMATED, clock.alias("_clock"))
+    open_orders = cur.where((F.col(TS) <= F.col("_clock")) & F.col(ESTIMATED).isNotNull()).select(whole_days(F.col("_clock"), ESTIMATED).alias("age"))
     age = F.col("age")
     label = F.when(age < 0, F.lit("not_due")).otherwise(band(age, BACKLOG_BANDS))
     return open_orders.groupBy(label.alias("age_band")).agg(F.count(F.lit(1)).alias("orders"))

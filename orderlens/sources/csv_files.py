@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.schemas import TABLE_NAMES, conform, schema
+from orderlens.sources.folders import remove_own
 from orderlens.sources.tables import table_path, write_dataset
 
 # Timestamp layout of the exports: wall-clock time with no zone.
@@ -49,13 +50,6 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(csv_reader(spark, table).csv(path), table)
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this run created (through Hadoop, for any store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def ingest_tables(
     spark: SparkSession, csv_dir: str, out_dir: str, tables: tuple[str, ...] = TABLE_NAMES
 ) -> DataFrame:
@@ -76,7 +70,7 @@ def ingest_tables(
         write_dataset({t: read_csv(spark, os.path.join(csv_dir, f"{t}.csv"), t) for t in tables}, staging)
         write_dataset({t: spark.read.parquet(table_path(staging, t)) for t in tables}, out_dir)
     finally:
-        _remove_own_folder(spark, staging)
+        remove_own(spark, staging)
     counts = [
         spark.read.parquet(table_path(out_dir, t)).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(t).alias("table_name"), "row_count")

@@ -1,11 +1,16 @@
 """Exactly-once loading of order CSV files as they arrive in a landing folder.
 
-Each run lists the landing folder, takes the files its ledger has not
-recorded, and loads them in one batch read under a fresh run id.  The ledger
-entry for the run (one row per file, header-only files included) is written
-last and is the commit: readers only see rows of runs present in the ledger.
-A run stopped anywhere before its ledger is written leaves nothing visible,
-and the rerun loads those files again, so every file is loaded exactly once.
+A run loads the files that its ledger has not recorded, in three steps:
+
+1. Their rows are written to a hidden staging folder inside the table.
+2. One ledger file records all of them with their row counts.  This commits.
+3. The staged files are moved into the table, one rename each.
+
+A run stopped before its ledger file leaves nothing visible, and the next run
+loads those files again.  A run stopped later is finished by the next run,
+which moves the files that are still staged.  So after any run that ends, the
+table's folder holds exactly the rows of all recorded files.  Run one load at
+a time.
 """
 
 from __future__ import annotations
@@ -13,89 +18,79 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StringType, StructField, StructType
 
-from orderlens.schemas import conform, schema
+from orderlens.schemas import schema
 from orderlens.sources.csv_files import csv_reader
+from orderlens.sources.folders import move, names_in, remove_own
 
-RUN = "load_run"
+STAGING = "_staging"
 LEDGER_SCHEMA = "source_file string, rows long, load_run string"
 
 
-def _file_name(path_col) -> F.Column:
-    return F.regexp_extract(path_col, r"([^/]+)$", 1)
+def _ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    if names_in(spark, ledger_dir):
+        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
+    return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
-def _ledger(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
-    if not _list_files(spark, ledger_dir, ".parquet"):
-        return None
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
-    except AnalysisException:
-        return None
+def _publish(spark: SparkSession, table_dir: str, run: str) -> None:
+    """Move a run's staged files into the table."""
+    staged = os.path.join(table_dir, STAGING, run)
+    for folder in names_in(spark, staged):
+        if folder.startswith("source_file="):
+            for name in names_in(spark, os.path.join(staged, folder)):
+                # Spark gives the files of several folders the same name.
+                target = f"{folder.removeprefix('source_file=')}-{name}"
+                move(spark, os.path.join(staged, folder, name), os.path.join(table_dir, target))
 
 
-def _list_files(spark: SparkSession, folder: str, suffix: str) -> dict[str, str]:
-    """File names in `folder` ending in `suffix`, mapped to their full paths."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return {}
-    return {
-        st.getPath().getName(): st.getPath().toString()
-        for st in fs.listStatus(path)
-        if st.isFile() and st.getPath().getName().endswith(suffix)
-    }
+def _finish_stopped_runs(spark: SparkSession, table_dir: str, ledger: DataFrame) -> None:
+    staged = names_in(spark, os.path.join(table_dir, STAGING))
+    if staged:
+        for row in ledger.where(F.col("load_run").isin(staged)).select("load_run").distinct().collect():
+            _publish(spark, table_dir, row.load_run)
 
 
 def load_new_order_files(spark: SparkSession, landing_dir: str, table_dir: str, ledger_dir: str) -> int:
     """Load every CSV file in `landing_dir` not loaded before; return how many.
 
-    Rows are stored with the declared shop_orders schema under `table_dir`
-    (append-only, one folder per run); a value that fails its type fails the
-    whole run before anything is committed.
+    Rows are stored under `table_dir` with the declared columns of orders.  A
+    value that fails its type fails the whole run before anything is recorded.
     """
-    # File names are metadata, one per file: listed through the Hadoop file
-    # system (any store) and compared with the ledger's names on the driver.
-    listed = _list_files(spark, landing_dir, ".csv")
-    done = _ledger(spark, ledger_dir)
-    loaded = set() if done is None else {r[0] for r in done.select("source_file").distinct().collect()}
-    todo = sorted((name, path) for name, path in listed.items() if name not in loaded)
+    ledger = _ledger(spark, ledger_dir)
+    _finish_stopped_runs(spark, table_dir, ledger)
+    landed = [(name,) for name in names_in(spark, landing_dir) if name.endswith(".csv")]
+    new = spark.createDataFrame(landed, "source_file string").join(ledger, "source_file", "left_anti")
+    todo = sorted(row.source_file for row in new.collect())
     if not todo:
         return 0
-    run_id = uuid.uuid4().hex
-    rows = csv_reader(spark, "shop_orders").csv([p for _, p in todo])
-    typed = conform(rows, "shop_orders").withColumn("source_file", _file_name(F.input_file_name()))
-    run_rows = os.path.join(table_dir, f"{RUN}={run_id}")
-    # Rows per file are counted while they are written (an observation on
-    # the write, one count per file of this run), so the ledger matches the
-    # stored rows without reading them back; header-only files count 0.
-    seen = Observation(f"load_{run_id}")
-    counts = [F.count_if(F.col("source_file") == name).alias(f"f{i}") for i, (name, _) in enumerate(todo)]
-    typed.observe(seen, *counts).write.mode("errorifexists").parquet(run_rows)
-    stored = seen.get
-    entries = [(name, int(stored.get(f"f{i}", 0) or 0), run_id) for i, (name, _) in enumerate(todo)]
-    spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_dir)
+    run = uuid.uuid4().hex
+    staged = os.path.join(table_dir, STAGING, run)
+    rows = csv_reader(spark, "shop_orders").csv([os.path.join(landing_dir, name) for name in todo])
+    declared = schema("shop_orders")
+    (
+        rows.select(*declared.fieldNames(), F.col("_metadata.file_name").alias("source_file"))
+        .write.partitionBy("source_file")
+        .parquet(staged)
+    )
+    stored = StructType([*declared.fields, StructField("source_file", StringType())])
+    counts = spark.read.schema(stored).parquet(staged).groupBy("source_file").agg(F.count("*").alias("rows"))
+    (
+        spark.createDataFrame([(name,) for name in todo], "source_file string")
+        .join(counts, "source_file", "left")
+        .select("source_file", F.coalesce("rows", F.lit(0)).alias("rows"), F.lit(run).alias("load_run"))
+        .coalesce(1)
+        .write.mode("append")
+        .parquet(ledger_dir)
+    )
+    _publish(spark, table_dir, run)
+    remove_own(spark, staged)
     return len(todo)
 
 
-def loaded_orders(spark: SparkSession, table_dir: str, ledger_dir: str) -> DataFrame:
-    """Stored orders of committed runs, with exactly the declared columns."""
-    done = _ledger(spark, ledger_dir)
-    if done is None:
-        return spark.createDataFrame([], schema("shop_orders"))
-    rows = spark.read.parquet(table_dir)
-    return conform(rows.join(done.select(RUN).distinct(), RUN, "left_semi"), "shop_orders")
-
-
 def load_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """One row per loaded file: source_file and the data rows loaded from it."""
-    done = _ledger(spark, ledger_dir)
-    if done is None:
-        return spark.createDataFrame([], "source_file string, rows bigint")
-    # A file is committed once; max() keeps that true even if a ledger write
-    # was repeated after a stop.
-    return done.groupBy("source_file").agg(F.max("rows").cast("long").alias("rows"))
+    return _ledger(spark, ledger_dir).select("source_file", "rows")

@@ -9,15 +9,16 @@ has arrived, then stop; schedule them as often as freshness requires.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from orderlens.functions import MONEY, money, whole_days
 from orderlens.schemas import schema
-from orderlens.sources.order_store import BUCKET, merge_orders, write_order_table
+from orderlens.sources.folders import names_in
+from orderlens.sources.order_store import has_order_table, merge_orders, read_open_orders, write_order_table
 
 TS = "order_purchase_timestamp"
+FILES_PER_BATCH = 1000
 
 
 def _feed(spark: SparkSession, table: str, source_dir: str, files_per_batch: int) -> DataFrame:
@@ -65,26 +66,30 @@ def run_monthly_orders_by_state(
     customers: DataFrame,
     result_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Process newly arrived order files and rewrite the result table."""
     stream = monthly_orders_by_state_stream(_feed(spark, "shop_orders", source_dir, files_per_batch), customers)
     _run(stream, _overwrite(result_dir), checkpoint_dir, "complete")
 
 
-def daily_payments_stream(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Streaming payment rows and exact value per purchase day of their order.
-
-    Each payment row joins every order row with its order_id.  The static
-    side is pre-reduced to (order_id, day, copies), so a payment row counts
-    `copies` times without the static rows being repeated in the join.
-    """
-    static = (
+def order_days(orders: DataFrame) -> DataFrame:
+    """How many rows (copies) each order_id has per purchase day."""
+    return (
         orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id", F.to_date(TS).alias("day"))
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    j = payments.select("order_id", "payment_value").join(static, "order_id")
+
+
+def daily_payments_stream(payments: DataFrame, days: DataFrame) -> DataFrame:
+    """Streaming payment rows and exact value per purchase day of their order.
+
+    Each payment row joins every order row with its order_id.  `days` is the
+    result of order_days, so a payment row counts `copies` times without the
+    order rows being repeated in the join.
+    """
+    j = payments.select("order_id", "payment_value").join(days, "order_id")
     return j.groupBy("day").agg(
         F.sum("copies").cast("long").alias("payments"),
         F.sum(money("payment_value") * F.col("copies")).cast(MONEY).alias("value"),
@@ -97,16 +102,19 @@ def run_daily_payments(
     orders: DataFrame,
     result_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
-    stream = daily_payments_stream(_feed(spark, "payments", source_dir, files_per_batch), orders)
+    """Process newly arrived payment files and rewrite the result table.
+
+    The orders are reduced once per run, not once per micro-batch.
+    """
+    days = order_days(orders).checkpoint()
+    stream = daily_payments_stream(_feed(spark, "payments", source_dir, files_per_batch), days)
     _run(stream, _overwrite(result_dir), checkpoint_dir, "complete")
 
 
 def _ensure_order_table(spark: SparkSession, table_dir: str) -> None:
-    try:
-        spark.read.text(table_dir).limit(1).count()
-    except AnalysisException:
+    if not has_order_table(spark, table_dir):
         write_order_table(spark.createDataFrame([], schema("shop_orders")), table_dir)
 
 
@@ -115,7 +123,7 @@ def run_order_state_upsert(
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Upsert each micro-batch of order snapshots into the one-row-per-order table.
 
@@ -131,14 +139,9 @@ def run_order_state_upsert(
     _run(_feed(spark, "shop_orders", source_dir, files_per_batch), sink, checkpoint_dir, "append")
 
 
-def is_open():
-    """Not delivered, and neither canceled nor unavailable."""
-    return F.col("order_delivered_customer_date").isNull() & ~F.col("order_status").isin("canceled", "unavailable")
-
-
-def open_overdue(orders: DataFrame, clock) -> DataFrame:
-    """Open current orders whose promised date is strictly before `clock`."""
-    return orders.where(is_open() & (F.col("order_estimated_delivery_date") < clock)).select(
+def overdue(open_orders: DataFrame, clock) -> DataFrame:
+    """Open orders whose promised date is strictly before `clock`."""
+    return open_orders.where(F.col("order_estimated_delivery_date") < clock).select(
         "order_id",
         "order_status",
         "order_estimated_delivery_date",
@@ -146,48 +149,44 @@ def open_overdue(orders: DataFrame, clock) -> DataFrame:
     )
 
 
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], ddl)
+def _advance_clock(batch: DataFrame, batch_id: int, clock_dir: str) -> Column:
+    """The greatest purchase time up to this batch, stored for the next one.
+
+    Batches take turns between two folders, so a stop during a write leaves
+    the time of the batch before.
+    """
+    spark = batch.sparkSession
+    seen = batch.agg(F.max(TS).alias("clock"))
+    for turn in names_in(spark, clock_dir):
+        if "_SUCCESS" in names_in(spark, f"{clock_dir}/{turn}"):
+            seen = seen.unionByName(spark.read.parquet(f"{clock_dir}/{turn}"))
+    clock = F.lit(seen.agg(F.max("clock")).first()[0]).cast("timestamp_ntz")
+    spark.range(1).select(clock.alias("clock")).write.mode("overwrite").parquet(f"{clock_dir}/turn{batch_id % 2}")
+    return clock
 
 
 def run_late_delivery_alerts(
     spark: SparkSession,
     source_dir: str,
     state_dir: str,
-    open_dir: str,
     clock_dir: str,
     alerts_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Keep an alert table of open orders past their promised date.
 
-    The clock is the greatest purchase time seen so far.  After each
-    micro-batch the order state is merged (touched buckets only), the small
-    open-orders table is refreshed for those buckets, the clock advances, and
-    the alert table is rewritten from the open orders: orders the clock has
-    passed are added, and orders since delivered or canceled drop out.  The
-    full order state is never rescanned, so a batch costs its touched buckets
-    plus the open orders.
+    The clock is the greatest purchase time seen so far.  Each micro-batch is
+    merged into the order table, the clock advances, and the alerts are
+    written again from the table's open orders: orders that the clock has
+    passed are added, and orders since delivered or canceled drop out.
+    Closed orders are read only in buckets that the batch touches.
     """
     _ensure_order_table(spark, state_dir)
-    open_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema("shop_orders").fields) + f", {BUCKET} int"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_orders(spark, state_dir, batch)
-        if merged is not None:
-            touched = [r[0] for r in merged.select(BUCKET).distinct().collect()]
-            kept = _read_or_empty(spark, open_dir, open_ddl).where(~F.col(BUCKET).isin(touched))
-            refreshed = kept.unionByName(merged.where(is_open())).checkpoint(eager=True)
-            refreshed.write.mode("overwrite").parquet(open_dir)
-        seen = batch.agg(F.max(TS).alias("clock"))
-        seen.write.mode("overwrite").parquet(f"{clock_dir}/batch_id={batch_id}")
-        clock = spark.read.parquet(clock_dir).agg(F.max("clock")).scalar()
-        # Read from the open-orders table just written, written elsewhere: no
-        # lineage to cut here.
-        open_overdue(_read_or_empty(spark, open_dir, open_ddl), clock).write.mode("overwrite").parquet(alerts_dir)
+        merge_orders(spark, state_dir, batch)
+        clock = _advance_clock(batch, batch_id, clock_dir)
+        overdue(read_open_orders(spark, state_dir), clock).write.mode("overwrite").parquet(alerts_dir)
 
     _run(_feed(spark, "shop_orders", source_dir, files_per_batch), sink, checkpoint_dir, "append")

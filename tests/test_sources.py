@@ -7,12 +7,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import latest_orders
+from orderlens.operators import is_open, latest_orders
 from orderlens.plans.report import dedupe_tables
 from orderlens.schemas import TABLE_NAMES, schema
 from orderlens.sources import ingest_tables, read_csv, read_table, shared_dir, table_path
-from orderlens.sources.incremental import load_ledger, load_new_order_files, loaded_orders
-from orderlens.sources.order_store import merge_orders, read_order_table, write_order_table
+from orderlens.sources import incremental
+from orderlens.sources.incremental import load_ledger, load_new_order_files
+from orderlens.sources.order_store import merge_orders, read_open_orders, read_order_table, replaced_buckets, write_order_table
 
 
 @pytest.fixture
@@ -143,32 +144,77 @@ def test_merge_orders_is_idempotent_and_matches_latest(spark, sf001, scratch):
     assert _same(read_order_table(spark, table), latest_orders(orders))
 
 
-def test_incremental_load_exactly_once(spark, sf001, scratch):
-    landing, table, ledger = f"{scratch}/landing", f"{scratch}/orders", f"{scratch}/ledger"
-    orders = spark.read.parquet(table_path(sf001, "shop_orders"))
-    header = ",".join(orders.columns) + "\n"
+@pytest.mark.parametrize("written", [False, True])
+def test_stopped_merge_leaves_the_table_readable_and_can_be_repeated(spark, sf001, scratch, monkeypatch, written):
+    orders = read_table(spark, sf001, "shop_orders")
+    delivered = F.col("order_delivered_customer_date").isNotNull()
+    table = f"{scratch}/orders"
+    write_order_table(latest_orders(orders.where(~delivered)), table, buckets=5)
+    before = read_order_table(spark, table)
+    if written:
+        # Everything is written but for the file that completes the version.
+        spark._jsc.hadoopConfiguration().set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        try:
+            merge_orders(spark, table, orders.where(delivered))
+        finally:
+            spark._jsc.hadoopConfiguration().unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    else:
+        broken = orders.where(delivered).withColumn("order_status", F.raise_error(F.lit("stopped")).cast("string"))
+        with pytest.raises(Exception, match="stopped"):
+            merge_orders(spark, table, broken)
+    assert _same(read_order_table(spark, table), before)
+    merge_orders(spark, table, orders.where(delivered))
+    assert _same(read_order_table(spark, table), latest_orders(orders))
+    assert _same(read_open_orders(spark, table), latest_orders(orders).where(is_open()))
+    assert len(replaced_buckets(spark, table)) == 5
 
-    def land(name, df):
-        body = "".join(
-            ",".join("" if v is None else str(v) for v in r) + "\n" for r in df.collect()
-        )
-        _write(f"{landing}/{name}", header + body)
 
-    # Two made-up arrivals and an empty file; the loader runs between them.
-    land("orders_a.csv", orders.where(F.month("order_purchase_timestamp") <= 6))
+def test_whole_write_replaces_buckets_that_it_leaves_empty(spark, sf001, scratch):
+    orders = latest_orders(read_table(spark, sf001, "shop_orders"))
+    write_order_table(orders, f"{scratch}/orders", buckets=7)
+    write_order_table(orders.limit(1), f"{scratch}/orders", buckets=3)
+    assert read_order_table(spark, f"{scratch}/orders").count() == 1
+
+
+def _land_orders(landing, name, orders):
+    rows = "".join(",".join("" if v is None else str(v) for v in r) + "\n" for r in orders.collect())
+    _write(f"{landing}/{name}", ",".join(orders.columns) + "\n" + rows)
+
+
+@pytest.mark.parametrize("step", ["_publish", "ledger"])
+def test_incremental_load_is_exact_after_a_stop(spark, sf001, scratch, monkeypatch, step):
+    landing, table, ledger = f"{scratch}/landing", f"{scratch}/orders", f"{scratch}/ledger"
+    orders = spark.read.parquet(table_path(sf001, "shop_orders"))
+    early = F.coalesce(F.month("order_purchase_timestamp") <= 6, F.lit(False))
+    _land_orders(landing, "orders_a.csv", orders.where(early))
     assert load_new_order_files(spark, landing, table, ledger) == 1
-    land("orders_b.csv", orders.where(F.month("order_purchase_timestamp") > 6))
-    _write(f"{landing}/orders_none.csv", header)
-    # A run stopped after writing rows but before its ledger leaves nothing visible.
-    stray = f"{table}/load_run=stopped"
-    orders.limit(5).write.parquet(stray)
-    assert load_new_order_files(spark, landing, table, ledger) == 2
+    october = F.coalesce(F.month("order_purchase_timestamp") >= 10, F.lit(False))
+    _land_orders(landing, "orders_b.csv", orders.where(~early & ~october))
+    _land_orders(landing, "orders_c.csv", orders.where(october))
+    _land_orders(landing, "orders_none.csv", orders.limit(0))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        if step == "_publish":  # after the ledger, before the rows are in place
+            stopped.setattr(incremental, "_publish", stop)
+        else:  # after the rows are staged, before the ledger
+            stopped.setattr(incremental.F, "coalesce", stop)
+        with pytest.raises(KeyboardInterrupt):
+            load_new_order_files(spark, landing, table, ledger)
+    assert load_new_order_files(spark, landing, table, ledger) == (0 if step == "_publish" else 3)
     assert load_new_order_files(spark, landing, table, ledger) == 0
-    counts = {r[0]: r[1] for r in load_ledger(spark, ledger).collect()}
-    assert counts["orders_none.csv"] == 0
-    expected = orders.where(F.col("order_purchase_timestamp").isNotNull()).count()
-    assert sum(counts.values()) == expected
-    assert loaded_orders(spark, table, ledger).count() == expected
+    stored = spark.read.parquet(table)
+    assert stored.schema == schema("shop_orders")
+    assert _same(stored, orders)
+    counts = dict(map(tuple, load_ledger(spark, ledger).collect()))
+    assert counts == {
+        "orders_a.csv": orders.where(early).count(),
+        "orders_b.csv": orders.where(~early & ~october).count(),
+        "orders_c.csv": orders.where(october).count(),
+        "orders_none.csv": 0,
+    }
 
 
 def test_dedupe_law(spark, sf001, scratch):

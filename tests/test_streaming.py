@@ -5,12 +5,12 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import latest_orders
+from orderlens.operators import is_open, latest_orders
 from orderlens.plans.geography import monthly_orders_by_state
 from orderlens.sources import read_table, shared_dir
 from orderlens.sources.order_store import read_order_table
 from orderlens.streaming.jobs import (
-    open_overdue,
+    overdue,
     run_daily_payments,
     run_late_delivery_alerts,
     run_monthly_orders_by_state,
@@ -48,7 +48,7 @@ def test_monthly_orders_stream_equals_batch(spark, sf001, root):
     orders = read_table(spark, sf001, "shop_orders").orderBy(F.col("order_purchase_timestamp").desc())
     customers = read_table(spark, sf001, "customers")
     landing, result, ckpt = f"{root}/landing", f"{root}/result", f"{root}/ckpt"
-    _two_runs(orders, landing, lambda: run_monthly_orders_by_state(spark, landing, customers, result, ckpt))
+    _two_runs(orders, landing, lambda: run_monthly_orders_by_state(spark, landing, customers, result, ckpt, files_per_batch=1))
     assert _same(spark.read.parquet(result), monthly_orders_by_state(customers, orders))
 
 
@@ -56,7 +56,7 @@ def test_daily_payments_stream_equals_batch(spark, sf001, root):
     orders = read_table(spark, sf001, "shop_orders")
     payments = read_table(spark, sf001, "payments")
     landing, result, ckpt = f"{root}/landing", f"{root}/result", f"{root}/ckpt"
-    _two_runs(payments, landing, lambda: run_daily_payments(spark, landing, orders, result, ckpt))
+    _two_runs(payments, landing, lambda: run_daily_payments(spark, landing, orders, result, ckpt, files_per_batch=1))
     brute = (
         payments.join(orders.select("order_id", "order_purchase_timestamp"), "order_id")
         .groupBy(F.to_date("order_purchase_timestamp").alias("day"))
@@ -71,7 +71,7 @@ def test_daily_payments_stream_equals_batch(spark, sf001, root):
 def test_order_state_stream_equals_latest(spark, sf001, root):
     orders = read_table(spark, sf001, "shop_orders")
     landing, table, ckpt = f"{root}/landing", f"{root}/orders", f"{root}/ckpt"
-    _two_runs(orders, landing, lambda: run_order_state_upsert(spark, landing, table, ckpt))
+    _two_runs(orders, landing, lambda: run_order_state_upsert(spark, landing, table, ckpt, files_per_batch=1))
     assert _same(read_order_table(spark, table), latest_orders(orders))
     # A rerun with nothing new changes nothing.
     run_order_state_upsert(spark, landing, table, ckpt)
@@ -80,14 +80,14 @@ def test_order_state_stream_equals_latest(spark, sf001, root):
 
 def test_late_delivery_alerts_at_final_clock(spark, sf001, root):
     orders = read_table(spark, sf001, "shop_orders")
-    paths = {k: f"{root}/{k}" for k in ("landing", "state", "open", "clock", "alerts", "ckpt")}
+    paths = {k: f"{root}/{k}" for k in ("landing", "state", "clock", "alerts", "ckpt")}
 
     def run():
         run_late_delivery_alerts(
-            spark, paths["landing"], paths["state"], paths["open"], paths["clock"], paths["alerts"], paths["ckpt"]
+            spark, paths["landing"], paths["state"], paths["clock"], paths["alerts"], paths["ckpt"], files_per_batch=1
         )
 
     _two_runs(orders, paths["landing"], run)
     clock = orders.agg(F.max("order_purchase_timestamp")).first()[0]
-    expected = open_overdue(latest_orders(orders), F.lit(clock))
+    expected = overdue(latest_orders(orders).where(is_open()), F.lit(clock))
     assert _same(spark.read.parquet(paths["alerts"]), expected)
