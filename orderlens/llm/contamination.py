@@ -152,7 +152,8 @@ def _found_items(index: Broadcast) -> Column:
     def search(text: pd.Series) -> pd.Series:
         return pd.Series(index.value.search(text.tolist()))
 
-    return search("text")
+    # So marked, Spark runs the search once, not again for each filter on its result.
+    return search.asNondeterministic()("text")
 
 
 def contained_items(

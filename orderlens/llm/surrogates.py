@@ -2,9 +2,10 @@
 
 Every surrogate follows from the original value and a secret key alone, so
 one person, address or number gets the same surrogate in all documents,
-without a lookup table.  Values keep their format: numbers, addresses and
-secrets go through a keyed permutation of all values of that format, so two
-different originals never meet in one surrogate.
+without a lookup table.  Values keep their format: names, numbers, addresses
+and secrets go through a keyed permutation of all values of that format, so
+two different originals never meet in one surrogate.  A permuted value that
+would collide with another kind, or lose its type, is permuted again.
 """
 
 from __future__ import annotations
@@ -33,14 +34,11 @@ GROUP_OF = {name: group for group, names in GIVEN_NAMES.items() for name in name
 # Forms of address that a surname follows.
 TITLES = "Mr. Mrs. Ms. Dr. Prof. Herr Frau Señor Señora Monsieur Madame Mme Господин Госпожа".split()
 
-# Syllables for surnames, and the endings that Cyrillic surnames take by gender.
-SYLLABLES = {
-    "latin": "ba be bo da de do fa fe ga go ka ke ko la le lo ma me mo na ne no pa ra re ro sa se ta te va vo".split(),
-    "cyrillic": "ба бе бо да де до га го ка ке ко ла ле ло ма ме мо на не но па ра ре ро са се та те ва во за".split(),
-}
-ENDINGS = {"ов": "ов", "ев": "ев", "ин": "ин", "ова": "ова", "ева": "ева", "ина": "ина"}
+# Vowels and consonants, which surnames exchange among themselves, and the Cyrillic endings that tell gender.
+NAME_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеёиоуыэюя", "бвгджзклмнпрстфхцчшщ")
+ENDINGS = ("ова", "ева", "ина", "ов", "ев", "ин")
 
-CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][\w'’-]+"
+CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯЁ](?:\w|['’-](?!s\b)(?=\w))+"
 PERSON = re.compile(
     rf"(?P<title>{'|'.join(map(re.escape, TITLES))})\s+(?P<called>{CAPITAL})(?:\s+(?P<family>{CAPITAL}))?"
     rf"|(?P<given>{'|'.join(GROUP_OF)})\s+(?P<surname>{CAPITAL})"
@@ -61,48 +59,63 @@ DIGIT = re.compile(r"\d")
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 
 
-def _shuffle(values: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
-    """A keyed permutation of all lists of numbers with values[i] < sizes[i].
+def _mix(values: list[int], sizes: list[int], key: bytes, kind: str, undo: bool = False) -> list[int]:
+    """A keyed permutation of all lists of numbers with values[i] < sizes[i], or its inverse.
 
-    Each round adds a keyed hash of one half to the other, which can be undone.
+    Each step adds a keyed hash of one half to the other.
     """
     values, half = list(values), len(values) // 2
-    for step in range(6):
+    for step in (3, 2, 1, 0) if undo else (0, 1, 2, 3):
         moved = range(half) if step % 2 else range(half, len(values))
         fixed = values[half:] if step % 2 else values[:half]
         seed = blake2b(repr((kind, step, fixed, sizes)).encode(), key=key).digest()
         noise = shake_256(seed).digest(4 * len(moved))
         for n, i in enumerate(moved):
-            values[i] = (values[i] + int.from_bytes(noise[4 * n : 4 * n + 4], "big")) % sizes[i]
+            add = int.from_bytes(noise[4 * n : 4 * n + 4], "big")
+            values[i] = (values[i] - add if undo else values[i] + add) % sizes[i]
     return values
 
 
+def _exchange(values: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
+    """Mix, count one up, and mix back: a keyed permutation that comes round only after all values."""
+    values = _mix(values, sizes, key, kind)
+    for i, size in enumerate(sizes):
+        values[i] = (values[i] + 1) % size
+        if values[i]:
+            break
+    return _mix(values, sizes, key, kind, undo=True)
+
+
 def _is_hexadecimal(text: str) -> bool:
     return len(text) >= 12 and not set(text) - set("0123456789abcdef") and not text.isdigit()
 
 
-def _same_shape(text: str, key: bytes, kind: str, ok: Callable[[str], bool] = lambda _: True) -> str:
-    """Letters become letters of the same case and digits digits; the rest stays.
+def _permuted(text: str, sets: tuple[str, ...], key: bytes, kind: str, ok: Callable[[str], bool]) -> str:
+    """Characters of each set become others of the same set; the rest stays.
 
     ok must hold for the original. Values that fail it are permuted again,
     so those that pass are still exchanged one for one.
     """
-    hexadecimal = _is_hexadecimal(text)
-    sets = [DIGITS + "abcdef"] if hexadecimal else [LOWER, UPPER, DIGITS]
     places = [(i, s) for i, c in enumerate(text) for s in sets if c in s]
     if not places:
         return text
     sizes, out = [len(s) for _, s in places], list(text)
     values = [s.index(text[i]) for i, s in places]
     while True:
-        values = _shuffle(values, sizes, key, kind)
+        values = _exchange(values, sizes, key, kind)
         for (i, s), v in zip(places, values):
             out[i] = s[v]
-        new = "".join(out)
-        if _is_hexadecimal(new) == hexadecimal and ok(new):
+        if ok(new := "".join(out)):
             return new
 
 
+def _same_shape(text: str, key: bytes, kind: str, ok: Callable[[str], bool] = lambda _: True) -> str:
+    """Letters become letters of the same case and digits digits; hexadecimal numbers stay hexadecimal."""
+    hexadecimal = _is_hexadecimal(text)
+    sets = (DIGITS + "abcdef",) if hexadecimal else (LOWER, UPPER, DIGITS)
+    return _permuted(text, sets, key, kind, lambda new: _is_hexadecimal(new) == hexadecimal and ok(new))
+
+
 def _luhn(digits: str) -> bool:
     twice = [int(d) * 2 for d in digits[-2::-2]]
     return (sum(int(d) for d in digits[::-2]) + sum(d - 9 if d > 9 else d for d in twice)) % 10 == 0
@@ -137,7 +150,7 @@ def _ip(value: str, key: bytes) -> str:
         return _same_shape(value, key, "dotted")
     private = ip_address(".".join(map(str, parts))).is_private
     while True:
-        parts = _shuffle(parts, [256] * 4, key, "ip")
+        parts = _exchange(parts, [256] * 4, key, "ip")
         new = ".".join(map(str, parts))
         if ip_address(new).is_private == private:
             return new
@@ -149,14 +162,24 @@ def _given(name: str, key: bytes) -> str:
     return names[(names.index(name) + 1) % len(names)]
 
 
-def _surname(name: str, key: bytes, turn: int) -> str:
-    script = "cyrillic" if re.match("[А-Яа-яЁё]", name) else "latin"
-    parts = SYLLABLES[script]
-    ending = next((e for e in sorted(ENDINGS, key=len, reverse=True) if name.endswith(e)), "") if script == "cyrillic" else ""
-    # Both genders of a Cyrillic surname share their stem.
+def _ending(name: str) -> str:
+    return next((e for e in ENDINGS if name.endswith(e)), "")
+
+
+def _surname(name: str, key: bytes) -> str:
+    """A name with vowels, consonants, capitals and Cyrillic ending in the same places.
+
+    Both genders of a Cyrillic surname share their stem.  No surname becomes
+    one of GIVEN_NAMES, so all people stay apart.
+    """
+    ending = _ending(name)
     stem = name[: len(name) - len(ending)]
-    noise = blake2b(f"{stem}/{turn}".encode(), key=key, digest_size=4).digest()
-    return "".join(parts[b % len(parts)] for b in noise).capitalize() + (ending and "р" + ending)
+
+    def cased(lower: str) -> str:
+        return "".join(c.upper() if old.isupper() else c for c, old in zip(lower, stem)) + ending
+
+    lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in stem)
+    return cased(_permuted(lower, NAME_LETTERS, key, "surname", lambda new: _ending(new + ending) == ending and cased(new) not in GROUP_OF))
 
 
 SHAPED = {"email": _email, "card": _card, "phone": _phone, "ip": _ip}
@@ -164,19 +187,14 @@ SHAPED = {"email": _email, "card": _card, "phone": _phone, "ip": _ip}
 
 def _people(text: str, key: bytes) -> dict[str, str]:
     """The surrogate of each name in the text that belongs to a full name or follows a title."""
-    names: dict[str, str] = {}
-    found = [w for m in PERSON.finditer(text) if not (m.start() and text[m.start() - 1].isalnum())
-             for w in m.group("called", "family", "given", "surname") if w]
-    taken = set(found)
-    for name in dict.fromkeys(found):
-        new, turn = _given(name, key) if name in GROUP_OF else _surname(name, key, 0), 0
-        # Another person of this text may have that surname, or got it as a surrogate.
-        while name not in GROUP_OF and new in taken:
-            turn += 1
-            new = _surname(name, key, turn)
-        taken.add(new)
-        names[name] = new
-    return names
+    found = {
+        name
+        for m in PERSON.finditer(text)
+        if not (m.start() and text[m.start() - 1].isalnum())
+        for name in m.group("called", "family", "given", "surname")
+        if name
+    }
+    return {name: _given(name, key) if name in GROUP_OF else _surname(name, key) for name in found}
 
 
 def replace_private(text: str, key: bytes) -> tuple[str, list[str]]:
@@ -211,8 +229,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     numbers, IP addresses, passwords and access keys, and people named in
     full or with a title, whose later mentions by one name change alike.
     Surrogates depend on the value and `key`, so mentions of one entity agree
-    across documents.  Surnames are made up from a hash; a clash within a
-    document is noticed and drawn again.
+    across documents, and two entities never get the same surrogate.
 
     Null texts stay null and texts without personal data stay as they are.
     All other columns pass through, except that a column `replaced` of docs
