@@ -1,9 +1,10 @@
 """Runnable jobs: each reads the stored tables of a dataset directory.
 
 Every function takes (spark, dataset_dir), where dataset_dir holds one
-Parquet table per declared table (`<table>.parquet`), and returns a lazy
-DataFrame; nothing is collected.  Jobs that also store tables write under
-the session's shared checkpoint location (see orderlens.sources.shared_dir).
+Parquet table per declared table (`<table>.parquet`), and returns a
+DataFrame.  Most are lazy; jobs that train models, store tables or cut
+lineage run part of their work at once.  What they store lies under the
+session's shared checkpoint location (see orderlens.sources.shared_dir).
 """
 
 from __future__ import annotations
