@@ -78,14 +78,22 @@ def half_up_mean(total: Column, n: Column) -> Column:
     return (cents.cast("decimal(38,0)") / F.lit(100)).cast(MONEY)
 
 
+# Letters with a stroke, which Unicode does not decompose, and stand-ins that no text contains.
+STROKE_LETTERS = "ĐđŁłŦŧƗɨɄʉᵻᵾ"
+STAND_INS = "".join(chr(0xFDD0 + i) for i in range(len(STROKE_LETTERS)))
+
+
 def strip_accents(c: Column | str) -> Column:
-    """Unicode-decompose and drop accent marks, in the JVM (commons-lang3)."""
+    """Unicode-decompose and drop accent marks, in the JVM (commons-lang3).
+
+    Letters with a stroke have no accent mark and stay as they are; the Java
+    function alone would replace them.
+    """
     col = _c(c)
+    kept = F.translate(col, STROKE_LETTERS, STAND_INS)
+    bare = F.call_function("reflect", F.lit("org.apache.commons.lang3.StringUtils"), F.lit("stripAccents"), kept)
     # reflect turns a null argument into the text 'null', so guard nulls here.
-    return F.when(
-        col.isNotNull(),
-        F.call_function("reflect", F.lit("org.apache.commons.lang3.StringUtils"), F.lit("stripAccents"), col),
-    )
+    return F.when(col.isNotNull(), F.translate(bare, STAND_INS, STROKE_LETTERS))
 
 
 def normalize_name(c: Column | str) -> Column:

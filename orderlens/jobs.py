@@ -20,6 +20,7 @@ from orderlens.plans import (
     customers as cust,
     delivery,
     exploration,
+    facts,
     geography,
     models,
     money,
@@ -27,6 +28,7 @@ from orderlens.plans import (
     places,
     planning,
     products as prod,
+    publish,
     quality,
     report,
     reviews,
@@ -60,6 +62,24 @@ def dedupe_exact_rows(spark: SparkSession, d: str) -> DataFrame:
     return report.dedupe_tables(spark, d, shared_dir(spark, "dedupe_exact_rows", _tag(d)))
 
 
+def publish_clean_tables(spark: SparkSession, d: str) -> DataFrame:
+    """Store one consistent set of tables and a quarantine of broken rows; report rows merged, quarantined and kept."""
+    return publish.publish_clean_tables(spark, d, shared_dir(spark, "publish_clean_tables", _tag(d)))
+
+
+def order_facts(spark: SparkSession, d: str) -> DataFrame:
+    """Store and return the wide table of one row per order."""
+    facts_of = facts.order_facts(
+        _t(spark, d, "shop_orders"),
+        _t(spark, d, "customers"),
+        _t(spark, d, "order_items"),
+        _t(spark, d, "payments"),
+        _t(spark, d, "order_reviews"),
+    )
+    write_table(facts_of, path := shared_dir(spark, "order_facts", _tag(d)))
+    return spark.read.parquet(path)
+
+
 # Exploration
 
 
@@ -129,6 +149,10 @@ def seller_city_normalization(spark: SparkSession, d: str) -> DataFrame:
     return places.seller_city_normalization(_t(spark, d, "sellers"), _t(spark, d, "geolocation"))
 
 
+def customer_city_normalization(spark: SparkSession, d: str) -> DataFrame:
+    return places.customer_city_normalization(_t(spark, d, "customers"), _t(spark, d, "geolocation"))
+
+
 # Money
 
 
@@ -356,6 +380,24 @@ def interstate_flows(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def category_state_delivery_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    return prod.category_state_delivery_quantiles(
+        _t(spark, d, "order_items"), _t(spark, d, "products"), _t(spark, d, "shop_orders"), _t(spark, d, "customers")
+    )
+
+
+def products_bought_together(spark: SparkSession, d: str) -> DataFrame:
+    return prod.products_bought_together(_t(spark, d, "order_items"))
+
+
+def free_shipping_thresholds(spark: SparkSession, d: str) -> DataFrame:
+    return facts.free_shipping_thresholds(_t(spark, d, "shop_orders"), _t(spark, d, "customers"), _t(spark, d, "order_items"))
+
+
+def review_title_terms(spark: SparkSession, d: str) -> DataFrame:
+    return reviews.review_title_terms(_t(spark, d, "order_reviews"))
+
+
 # Quality
 
 
@@ -426,6 +468,19 @@ def low_review_model(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def promised_date_model(spark: SparkSession, d: str) -> DataFrame:
+    """Promised delivery days for orders from 2018-06-01; the model and its quality are stored."""
+    return models.promised_date_model(
+        _t(spark, d, "shop_orders"),
+        _t(spark, d, "order_items"),
+        _t(spark, d, "customers"),
+        _t(spark, d, "sellers"),
+        _t(spark, d, "products"),
+        _t(spark, d, "geolocation"),
+        shared_dir(spark, "promised_date_model", _tag(d)),
+    )
+
+
 def monthly_demand_forecast(spark: SparkSession, d: str) -> DataFrame:
     return planning.monthly_demand_forecast(_t(spark, d, "customers"), _t(spark, d, "shop_orders"))
 

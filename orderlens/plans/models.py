@@ -1,6 +1,6 @@
-"""Learned scores: late-delivery risk at purchase time and poor-review risk.
+"""Learned scores: late-delivery risk at purchase time, poor-review risk, and delivery promises.
 
-Both are pyspark.ml pipelines trained on orders purchased before a cutoff
+All are pyspark.ml pipelines trained on orders purchased before a cutoff
 and applied to orders from the cutoff on, so training never sees the
 period it is evaluated on.  Features are built with joins and aggregates per
 order (never per item pair), then assembled into one vector per row.
@@ -14,9 +14,10 @@ import os
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import days_between, haversine_km
@@ -27,6 +28,7 @@ TS = "order_purchase_timestamp"
 DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"
 CUTOFF = "2018-06-01"
+KEPT_SHARE = 0.9  # of delivery promises
 
 log = logging.getLogger(__name__)
 
@@ -148,7 +150,7 @@ def _save(model: PipelineModel, metrics: DataFrame, model_dir: str) -> None:
 
 
 def saved_metrics(spark, model_dir: str) -> DataFrame:
-    """The metrics stored next to a saved model (held-out area under the ROC curve)."""
+    """The metrics stored next to a saved model, of held-out orders."""
     return spark.read.parquet(os.path.join(model_dir, "metrics"))
 
 
@@ -266,3 +268,68 @@ def low_review_model(
     )
     _save(model, metrics, model_dir)
     return scored.select("review_id", "order_id", "p_low")
+
+
+def _promise_quality(scored: DataFrame, cutoff: str) -> DataFrame:
+    """How many delivered orders kept the promise, and its mean cost beside that of the date they were given."""
+
+    def cost(promise: str) -> Column:
+        late = F.col("days") - F.col(promise)
+        return F.avg(F.when(late > 0, late * KEPT_SHARE).otherwise(late * (KEPT_SHARE - 1)))
+
+    known = scored.where("days IS NOT NULL AND given_days IS NOT NULL AND order_status = 'delivered'")
+    sums = known.agg(
+        F.avg((F.col("days") <= F.col("promised_days")).cast("double")).alias("kept_share"),
+        F.try_divide(cost("promised_days"), cost("given_days")).alias("cost_ratio"),
+    )
+    return sums.unpivot([], ["kept_share", "cost_ratio"], "metric", "value").withColumn("cutoff", F.lit(cutoff))
+
+
+def promised_date_model(
+    orders: DataFrame,
+    order_items: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    products: DataFrame,
+    geolocation: DataFrame,
+    model_dir: str,
+    cutoff: str = CUTOFF,
+) -> DataFrame:
+    """Promise each order from `cutoff` on a number of days that about nine in ten orders keep.
+
+    A linear model learns the logarithm of delivery days from the distance to
+    the sellers, the customer's state and the month.  Nine tenths of past
+    orders arrive within `margin` times the expected days; that margin is the
+    last stage of the saved pipeline, so a loaded model gives promises
+    directly.  The metrics are the share of newer delivered orders that kept
+    the promise, and the promise's cost divided by that of the date they were
+    given, where a day late costs nine times a day early.
+    """
+    cur = latest_orders(orders).checkpoint()
+    times = cur.select(
+        "order_id", "order_status", days_between(DELIVERED, TS).alias("days"), days_between(ESTIMATED, TS).alias("given_days")
+    )
+    known = purchase_features(cur, order_items, products, customers, sellers, geolocation)
+    feats = (
+        known.select("order_id", TS, "customer_state", "purchase_month", F.sqrt("mean_km").alias("root_km"))
+        .withColumn("no_distance", F.col("root_km").isNull().cast("double"))
+        .fillna(0.0, subset=["root_km"])
+        .join(times, "order_id")
+        .checkpoint()
+    )
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    past = feats.where((F.col(TS) < cut) & (F.col("order_status") == "delivered") & (F.col("days") > 0))
+
+    index = StringIndexer(inputCol="customer_state", outputCol="state", handleInvalid="keep")
+    flags = OneHotEncoder(inputCols=["state", "purchase_month"], outputCols=["in_state", "in_month"], handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=["root_km", "no_distance", "in_state", "in_month"], outputCol="features")
+    line = LinearRegression(labelCol="log_days", regParam=0.01)
+    fitted = Pipeline(stages=[index, flags, assembler, line]).fit(past.withColumn("log_days", F.log("days")))
+    over = F.col("days") / F.exp("prediction")
+    margin = fitted.transform(past).agg(F.percentile_approx(over, KEPT_SHARE, 10_000)).first()[0]
+    promise = SQLTransformer(statement=f"SELECT *, exp(prediction) * {margin!r}D AS promised_days FROM __THIS__")
+    model = PipelineModel([*fitted.stages, promise])
+    scored = model.transform(feats.where(F.col(TS) >= cut))
+    scored = scored.select("order_id", "promised_days", "order_status", "days", "given_days").checkpoint()
+    _save(model, _promise_quality(scored, cutoff), model_dir)
+    return scored.select("order_id", "promised_days")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import drop_exact_repeats
+from orderlens.operators.counts import count_rows
 from orderlens.plans import delivery, exploration, geography, money, payments, trends
 from orderlens.schemas import TABLE_NAMES
 from orderlens.sources import read_table, table_path
@@ -75,19 +76,8 @@ def dedupe_tables(spark: SparkSession, dataset_dir: str, out_dir: str) -> DataFr
     )
     parts = []
     for t in TABLE_NAMES:
-        src = read_table(spark, dataset_dir, t)
-        path = table_path(out_dir, t)
-        rows_in = src.agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("table_name"), F.col("n").alias("rows_in"))
-        rows_out = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_out"))
-        parts.append(
-            rows_in.join(rows_out.withColumn("table_name", F.lit(t)), "table_name").select(
-                "table_name", "rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("dropped")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts += [(t, "rows_in", read_table(spark, dataset_dir, t)), (t, "rows_out", read_table(spark, out_dir, t))]
+    return count_rows(parts).withColumn("dropped", F.col("rows_in") - F.col("rows_out"))
 
 
 def _report_sql() -> str:

@@ -8,11 +8,13 @@ from orderlens.plans import (
     customers,
     delivery,
     exploration,
+    facts,
     geography,
     money,
     payments,
     places,
     products,
+    publish,
     quality,
     reviews,
     sellers,
@@ -80,6 +82,13 @@ CASES = {
         jobs.category_delivery_performance,
         products.CATEGORY_DELIVERY_PERFORMANCE_SQL,
     ),
+    "publish_clean_tables": (jobs.publish_clean_tables, publish.PUBLISH_CLEAN_TABLES_SQL),
+    "order_facts": (jobs.order_facts, facts.ORDER_FACTS_SQL),
+    "free_shipping_thresholds": (jobs.free_shipping_thresholds, facts.FREE_SHIPPING_THRESHOLDS_SQL),
+    "customer_city_normalization": (jobs.customer_city_normalization, places.CUSTOMER_CITY_NORMALIZATION_SQL),
+    "category_state_delivery_quantiles": (jobs.category_state_delivery_quantiles, products.CATEGORY_STATE_DELIVERY_QUANTILES_SQL),
+    "products_bought_together": (jobs.products_bought_together, products.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "review_title_terms": (jobs.review_title_terms, reviews.REVIEW_TITLE_TERMS_SQL),
     "orphan_key_report": (jobs.orphan_key_report, quality.ORPHAN_KEY_REPORT_SQL),
     "timestamp_sequence_check": (jobs.timestamp_sequence_check, quality.TIMESTAMP_SEQUENCE_CHECK_SQL),
     "order_status_funnel": (jobs.order_status_funnel, quality.ORDER_STATUS_FUNNEL_SQL),
