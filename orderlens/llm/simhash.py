@@ -213,6 +213,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents without near copies: of each group, the one with the smallest doc_id stays."""
-    firsts = near_duplicates(docs, shingle, max_bits).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """The documents without near copies: of each group, the one with the smallest doc_id stays.
+
+    Rows that repeat both doc_id and text count as one document.  Rows without
+    a doc_id are left out.
+    """
+    firsts = near_duplicates(docs, shingle, max_bits).where("component_id = doc_id").groupBy("doc_id").count()
+    once, repeated = (docs.join(firsts.where(rows), "doc_id", "left_semi") for rows in ("count = 1", "count > 1"))
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"])).select(docs.columns)

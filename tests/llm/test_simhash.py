@@ -90,3 +90,11 @@ def test_empty_table(spark, documents):
 
 def test_fingerprint_without_words_is_zero():
     assert simhash(None) == simhash(" \n") == 0
+
+
+def test_repeated_rows_leave_one_document(spark):
+    # Made-up texts: a document stored twice, its copy under another id, and an unrelated one.
+    text = "the quick brown fox jumps over the lazy dog near the river bank"
+    rows = [(7, text), (7, text), (9, text), (8, "completely different words about trains and stations in winter")]
+    kept = one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [7, 8]
