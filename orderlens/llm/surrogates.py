@@ -51,8 +51,18 @@ NUMBERS = re.compile(
     r"|(?<![\w+])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
-    r"|(?P<secret>(?<!\w)(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{36,}|sk-\w{20,})(?!\w)"
-    r"|(?<=password=)[^\s\"']{6,}|(?<=token = \")[^\s\"]{6,}|(?<=secret=)[^\s\"']{6,}|(?<=api_key=)[^\s\"']{6,})"
+    r"|(?P<secret>(?<!\w)(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{36,}|sk-\w{20,})(?!\w))"
+)
+
+# Words that a secret follows, in any case. The nouns are everyday words too: a bare word after
+# one of them is a secret only if it has a digit or follows `=` directly.
+KEYWORDS = ("password", "passwd", "pwd", "api_key", "api-key", "apikey")
+NOUNS = ("secret_access_key", "secret_key", "secret", "token")
+NUMBERS_AND_SECRETS = re.compile(
+    rf"(?i:{'|'.join(KEYWORDS)}|(?P<noun>{'|'.join(NOUNS)}))[\"']?[ \t]*(?:=>|:?=|:)[ \t]*[\"']?"
+    r"(?P<value>(?<=\")[^\s\"][^\"\n]{5,}(?=\")|(?<=')[^\s'][^'\n]{5,}(?=')"
+    r"|(?(noun)(?:(?<=\w=)|(?<=[\"'])|(?=[^\s\"']*\d)))[^\s\"']{6,})"
+    rf"|{NUMBERS.pattern}"
 )
 DIGIT = re.compile(r"\d")
 
@@ -182,7 +192,18 @@ def _surname(name: str, key: bytes) -> str:
     return cased(_permuted(lower, NAME_LETTERS, key, "surname", lambda new: _ending(new + ending) == ending and cased(new) not in GROUP_OF))
 
 
-SHAPED = {"email": _email, "card": _card, "phone": _phone, "ip": _ip}
+def _secret(value: str, key: bytes) -> str:
+    """Hexadecimal numbers in capitals get the surrogate of their lower-case spelling, in capitals."""
+
+    def capital_hexadecimal(text: str) -> bool:
+        return text.isupper() and _is_hexadecimal(text.lower())
+
+    if capital_hexadecimal(value):
+        return _same_shape(value.lower(), key, "secret").upper()
+    return _same_shape(value, key, "secret", lambda new: not capital_hexadecimal(new))
+
+
+SHAPED = {"email": _email, "card": _card, "phone": _phone, "ip": _ip, "secret": _secret}
 
 
 def _people(text: str, key: bytes) -> dict[str, str]:
@@ -208,13 +229,28 @@ def replace_private(text: str, key: bytes) -> tuple[str, list[str]]:
     names = _people(text, key)
     if "@" in text:
         text = EMAIL.sub(lambda m: put("email", _email(m[0], key)), text)
-    if DIGIT.search(text):
-
-        def number(m: re.Match) -> str:
-            kind = m.lastgroup if m.lastgroup != "gap" else "card"
-            shaped = SHAPED.get(kind)
-            return put(kind, shaped(m[0], key) if shaped else _same_shape(m[0], key, kind))
 
+    def number(m: re.Match) -> str:
+        kind = m.lastgroup if m.lastgroup != "gap" else "card"
+        if kind == "value":
+            return secret(m)
+        shaped = SHAPED.get(kind)
+        return put(kind, shaped(m[0], key) if shaped else _same_shape(m[0], key, kind))
+
+    def secret(m: re.Match) -> str:
+        """The keyword stays. A value of another kind changes as it does elsewhere; addresses have changed already."""
+        value = m["value"].rstrip(".,;:!?)]}")
+        start = m.start("value") - m.start()
+        if EMAIL.fullmatch(value):
+            return m[0]
+        known = NUMBERS.fullmatch(value)
+        new = number(known) if known else put("secret", _secret(value, key))
+        return m[0][:start] + new + m[0][start + len(value) :]
+
+    lower = text.lower()
+    if any(word in lower for word in KEYWORDS + NOUNS):
+        text = NUMBERS_AND_SECRETS.sub(number, text)
+    elif DIGIT.search(text):
         text = NUMBERS.sub(number, text)
     if names:
         every = re.compile(rf"(?<![\w@])(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?![\w@])")
