@@ -1,7 +1,7 @@
 """Licences of files in a source tree, from their notices and their folders.
 
-Each line of a file is compared with licence templates by the cosine of their
-sparse TF-IDF vectors.  Files without a notice inherit the licence of the
+Each line of a file, and each stretch of it that may be a notice, is compared
+with licence templates by the cosine of their sparse TF-IDF vectors.  Files without a notice inherit the licence of the
 nearest folder above them that has a licence file.
 """
 
@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.storage import stored
+
 # Notices by SPDX name. Several wordings of one licence may be listed.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -40,52 +43,98 @@ def _template_terms(text: str) -> set[str]:
     return set(re.findall(TERM, text.lower()))
 
 
-def notice_scores(files: DataFrame, templates: list[tuple[str, str]], least_cosine: float) -> DataFrame:
+def _weighted_words(lines: DataFrame, counts: DataFrame, n_files: int, weight: dict[str, float]) -> DataFrame:
+    """The words of each line in order, with their squared weight and where the line had them before.
+
+    lines has path, line (a number) and terms; counts has the number of files
+    of each term; weight has the terms whose weight is known already.
+    """
+    words = lines.select("path", "line", F.posexplode("terms").alias("pos", "term"))
+    before = F.lag("pos", 1, -1).over(Window.partitionBy("line", "term").orderBy("pos"))
+    # Words of known weight fill most notices. A key that matches nothing spreads them over all tasks.
+    key = F.when(F.col("term").isin(list(weight)), F.concat_ws(" ", F.lit(""), "line", "pos")).otherwise(F.col("term"))
+    known = F.create_map(*(F.lit(x) for t, w in weight.items() for x in (t, w**2)))[F.col("term")]
+    counted = F.pow(F.log(F.lit(n_files + 1) / (F.col("n") + 1)) + 1, 2)
+    return (
+        words.select("*", before.alias("before"), key.alias("key"))
+        .join(counts.select(F.col("term").alias("key"), "n"), "key", "left")
+        .select("path", "line", F.struct("pos", "term", "before", F.coalesce(known, counted).alias("square")).alias("word"))
+        .groupBy("path", "line")
+        .agg(F.array_sort(F.collect_list("word")).alias("words"))
+    )
+
+
+def notice_scores(
+    files: DataFrame, templates: list[tuple[str, str]], least_cosine: float, least_stretch: float = 0.8
+) -> DataFrame:
     """Best matching licence of each file with a matching line: path, license and cosine.
 
     Terms are weighted by how few files have them, over all files.  A line
-    can only reach `least_cosine` with a template if it has one of the
-    template's heaviest terms, so the other lines are left out early.
+    matches as a whole, or by a stretch between two words of the template, at
+    most twice as long as the template.  A stretch needs `least_stretch`, since
+    the best of many can hold half a notice by chance ("all rights and").
+
+    Either can only reach `least_cosine` if it has one of the template's
+    heaviest terms, so lines without them are left out early.
     """
     vocabulary = sorted(set().union(*(_template_terms(t) for _, t in templates)))
-    own = F.array_distinct(F.array_intersect(_terms(F.col("text")), F.array(*map(F.lit, vocabulary))))
-    seen = {r.term: r.n for r in files.select(F.explode(own).alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
+    terms = files.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    counts = stored(terms.groupBy("term").agg(F.count("*").alias("n")))
+    seen = {r.term: r.n for r in counts.where(F.col("term").isin(vocabulary)).collect()}
     n_files = files.count()
     weight = {t: math.log((n_files + 1) / (seen.get(t, 0) + 1)) + 1 for t in vocabulary}
-    unknown = math.log(n_files + 1) + 1
 
     vectors, heavy = [], set()
     for name, text in templates:
         terms = sorted(_template_terms(text), key=lambda t: (-weight[t], t))
         norm = math.sqrt(sum(weight[t] ** 2 for t in terms))
-        vectors.append((name, terms, norm))
+        vectors.append((name, terms, norm, 2 * len(re.findall(TERM, text.lower()))))
         rest = norm**2
         for t in terms:
-            if math.sqrt(max(rest, 0)) < least_cosine * norm:
+            if math.sqrt(max(rest, 0)) < min(least_cosine, least_stretch) * norm:
                 break
             heavy.add(t)
             rest -= weight[t] ** 2
 
     heavy_term = rf"(?i)(?<![a-z0-9])(?:{'|'.join(map(re.escape, sorted(heavy)))})(?![a-z0-9])"
     lines = files.where(F.col("text").rlike(heavy_term)).select(
-        "path", F.explode(F.split("text", "\n")).alias("line")
+        "path", F.explode(F.split("text", "\n")).alias("text")
     )
-    lines = lines.where(F.col("line").rlike(heavy_term)).select("path", F.array_distinct(_terms(F.col("line"))).alias("terms"))
-    squares = F.create_map(*(x for t in vocabulary for x in (F.lit(t), F.lit(weight[t] ** 2))))
-    lines = lines.withColumn("squares", squares)
-
-    def mass(terms: Column) -> Column:
-        return F.aggregate(terms, F.lit(0.0), lambda total, t: total + F.coalesce(F.col("squares")[t], F.lit(unknown**2)))
-
-    scored = [
-        F.struct(
-            (mass(F.array_intersect("terms", F.array(*map(F.lit, terms)))) / (F.lit(norm) * F.sqrt("norm"))).alias("cosine"),
-            F.lit(name).alias("license"),
-        )
-        for name, terms, norm in vectors
-    ]
+    lines = lines.where(F.col("text").rlike(heavy_term))
+    lines = stored(lines.select("path", F.monotonically_increasing_id().alias("line"), _terms(F.col("text")).alias("terms")))
+
+    def cosine(words: Column, start: Column, terms: list[str], norm: float) -> Column:
+        """Of the different words from position `start` on."""
+
+        def mass(counts: Callable[[Column], Column]) -> Column:
+            return F.aggregate(words, F.lit(0.0), lambda total, w: total + F.when(counts(w), w["square"]).otherwise(0.0))
+
+        shared = mass(lambda w: (w["before"] < start) & w["term"].isin(terms))
+        return shared / (F.lit(norm) * F.sqrt(mass(lambda w: w["before"] < start)))
+
+    def best_stretch(own: Column, terms: list[str], norm: float, longest: int) -> Column:
+        """own: the words of the line that the template has too."""
+
+        def from_word(first: Column, i: Column) -> Column:
+            near = F.filter(F.slice(own, i + 1, F.lit(longest)), lambda last: last["pos"] < first["pos"] + longest)
+            return F.array_max(
+                F.transform(
+                    near,
+                    lambda last: cosine(F.slice("words", first["pos"] + 1, last["pos"] - first["pos"] + 1), first["pos"], terms, norm),
+                )
+            )
+
+        return F.array_max(F.transform(own, from_word))
+
+    words = _weighted_words(lines, counts, n_files, weight)
+    own = [F.filter("words", lambda w: w["term"].isin(terms)).alias(f"own_{n}") for n, (_, terms, _, _) in enumerate(vectors)]
+    scored = []
+    for n, (name, terms, norm, longest) in enumerate(vectors):
+        stretch = best_stretch(F.col(f"own_{n}"), terms, norm, longest)
+        whole = cosine(F.col("words"), F.lit(0), terms, norm)
+        scored.append(F.struct(F.greatest(whole, F.when(stretch >= least_stretch, stretch)).alias("cosine"), F.lit(name).alias("license")))
     return (
-        lines.withColumn("norm", mass(F.col("terms")))
+        words.select("path", "words", *own)
         .select("path", F.array_max(F.array(*scored)).alias("best"))
         .where(F.col("best.cosine") >= least_cosine)
         .groupBy("path")

@@ -1,6 +1,8 @@
 import math
+import re
+from collections import Counter
 
-from orderlens.llm.licenses import TEMPLATES, _template_terms, scan_licenses
+from orderlens.llm.licenses import TEMPLATES, TERM, _template_terms, scan_licenses
 
 APACHE, MIT = "Licensed under the Apache License, Version 2.0.", "Released under the MIT License."
 
@@ -34,27 +36,52 @@ def test_nearest_folder_with_a_licence_file_counts(spark):
 
 def test_scores_match_plain_cosines(spark, corpus):
     texts = {str(r.doc_id): r.text for r in corpus.collect()}
-    terms = {p: [_template_terms(line) for line in t.split("\n")] for p, t in texts.items()}
-    vocabulary = set().union(*(_template_terms(t) for _, t in TEMPLATES))
-    seen = {t: sum(any(t in line for line in lines) for lines in terms.values()) for t in vocabulary}
+    lines = {p: [re.findall(TERM, line.lower()) for line in t.split("\n")] for p, t in texts.items()}
+    seen = Counter(term for words in lines.values() for term in set().union(*words))
     n = len(texts)
+    square = {term: (math.log((n + 1) / (count + 1)) + 1) ** 2 for term, count in seen.items()}
+    unseen = (math.log(n + 1) + 1) ** 2
 
-    def square(term):
-        return (math.log((n + 1) / (seen.get(term, 0) + 1)) + 1) ** 2
+    def mass(terms):
+        return sum(square.get(t, unseen) for t in terms)
 
-    def norm(line):
-        return math.sqrt(sum(map(square, line)))
+    templates = [(name, _template_terms(t), 2 * len(re.findall(TERM, t.lower()))) for name, t in TEMPLATES]
+    templates = [(name, own, math.sqrt(mass(own)), longest) for name, own, longest in templates]
+
+    def scores(words):
+        for name, own, norm, longest in templates:
+            if mass(own & set(words)) < (0.6 * norm) ** 2:
+                continue
+            yield mass(own & set(words)) / math.sqrt(mass(set(words))) / norm, name
+            ends = [i for i, w in enumerate(words) if w in own]
+            for i in ends:
+                for stretch in (set(words[i : j + 1]) for j in ends if i <= j < i + longest):
+                    if (cosine := mass(stretch & own) / math.sqrt(mass(stretch)) / norm) >= 0.8:
+                        yield cosine, name
 
     expected = {}
-    for path, lines in terms.items():
-        scores = [
-            (sum(map(square, line & own)) / norm(line) / norm(own), name)
-            for line in lines
-            if line
-            for name, own in ((name, _template_terms(t)) for name, t in TEMPLATES)
-        ]
-        if scores and max(scores)[0] >= 0.6:
-            expected[path] = max(scores)[1]
+    for path, words in lines.items():
+        best = max((s for line in words for s in scores(line)), default=(0, ""))
+        if best[0] >= 0.6:
+            expected[path] = best
     files = corpus.selectExpr("cast(doc_id as string) path", "text")
-    found = {r.path: r.license for r in scan_licenses(files).where("found = 'notice'").collect()}
-    assert expected and found == expected
+    found = {r.path: r for r in scan_licenses(files).where("found = 'notice'").collect()}
+    assert expected and {p: r.license for p, r in found.items()} == {p: name for p, (_, name) in expected.items()}
+    assert all(math.isclose(found[p].cosine, cosine) for p, (cosine, _) in expected.items())
+
+
+def test_a_notice_counts_among_other_words_on_its_line(spark):
+    common = "and the is in of"
+    lines = {
+        "mit": f"{common}. {MIT} in of and for",
+        "owner": "Copyright 2020 Foo Inc. All rights reserved.",
+        "long": f"{' '.join(f'name{i}' for i in range(300))} {APACHE} {common}",
+        "half": f"Members have all rights and duties {common}. Seats must be reserved for them",
+    }
+    others = spark.range(20_000).selectExpr(
+        "concat('f', id) path", f"concat('{common} for be must ', if(id % 9 = 0, 'all have ', ''), if(id % 50 = 0, 'rights', ''), id) text"
+    )
+    files = others.unionByName(spark.createDataFrame(list(lines.items()), "path string, text string"))
+    found = {r.path: (r.license, r.cosine) for r in scan_licenses(files).where("license is not null").collect()}
+    assert {p: name for p, (name, _) in found.items()} == {"mit": "MIT", "owner": "proprietary", "long": "Apache-2.0"}
+    assert all(cosine > 0.99 for _, cosine in found.values())
