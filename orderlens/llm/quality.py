@@ -109,27 +109,19 @@ def quality_sketches(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> Da
     )
 
 
-def quality_thresholds(
-    sketches: DataFrame, rules: tuple[Rule, ...] = RULES, spreads: float = 4.0, least_docs: int = 200
-) -> DataFrame:
+def quality_thresholds(sketches: DataFrame, rules: tuple[Rule, ...] = RULES, spreads: float = 4.0) -> DataFrame:
     """Lowest and highest accepted value of each rule, per language and source.
 
-    A group with fewer than `least_docs` documents takes the merged sketch
-    of its whole language, since few documents say little about their spread.
+    Every group is judged by its own documents, however few, so what is normal
+    in a small source is not rejected for being rare in its language.
     """
-    names = [r.name for r in rules]
-    languages = sketches.groupBy(F.col("lang").alias("l")).agg(
-        *(F.kll_merge_agg_double(n).alias(f"all_{n}") for n in names)
-    )
-    own = sketches.join(languages, F.col("lang").eqNullSafe(F.col("l")), "left")
     bounds = []
     for r in rules:
-        sketch = F.when(F.col("n_docs") >= least_docs, F.col(r.name)).otherwise(F.col(f"all_{r.name}"))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        q1, q3 = (F.kll_sketch_get_quantile_double(r.name, F.lit(q)) for q in (0.25, 0.75))
         spread = spreads * F.greatest(q3 - q1, F.lit(r.least_spread))
         bounds.append((q1 - spread if r.low else F.lit(float("-inf"))).alias(f"{r.name}_min"))
         bounds.append((q3 + spread if r.high else F.lit(float("inf"))).alias(f"{r.name}_max"))
-    return own.select("lang", "source", *bounds)
+    return sketches.select("lang", "source", *bounds)
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, spreads: float = 4.0) -> DataFrame:

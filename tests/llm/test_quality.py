@@ -50,6 +50,13 @@ def test_thresholds_follow_the_group(spark, documents):
     assert len(kept) == 600 and all(kept.values())
 
 
+def test_a_small_source_has_its_own_thresholds(spark, documents):
+    a = documents([prose(i) for i in range(300)], "a")
+    for n in (1, 40, 199):
+        b = documents([prose(i, "$") for i in range(n)], "b", first=1000)
+        assert judge_quality(a.unionByName(b)).where("kept").count() == 300 + n
+
+
 def test_base_rule_and_odd_groups(spark, documents):
     short, loops = "only four words here", "again and again " * 40
     docs = documents([short, loops, None, prose(1)]).selectExpr("doc_id", "text", "null lang", "null source", "1 kept")
@@ -61,7 +68,7 @@ def test_base_rule_and_odd_groups(spark, documents):
 
 def test_sketches_approximate_exact_quantiles(spark, corpus):
     measured = measure_documents(corpus).cache()
-    limits = quality_thresholds(quality_sketches(measured), least_docs=0).collect()
+    limits = quality_thresholds(quality_sketches(measured)).collect()
     exact = measured.toPandas().groupby(["lang", "source"])["mean_word_length"]
     assert len(limits) == len(exact)
     for r in limits:
