@@ -216,8 +216,14 @@ def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataF
     """The documents without near copies: of each group, the one with the smallest doc_id stays.
 
     Rows that repeat both doc_id and text count as one document.  Rows without
-    a doc_id are left out.
+    a doc_id take part too, and stay if their group has no row with one.
     """
-    firsts = near_duplicates(docs, shingle, max_bits).where("component_id = doc_id").groupBy("doc_id").count()
-    once, repeated = (docs.join(firsts.where(rows), "doc_id", "left_semi") for rows in ("count = 1", "count > 1"))
+    # In place of a missing doc_id: a number from the text, in the upper half of all positive ones.
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    key = F.coalesce(F.col("doc_id").cast("long"), made)
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, max_bits)
+    firsts = groups.where("component_id = doc_id").groupBy(F.col("doc_id").alias("first_id")).count()
+    once, repeated = (
+        docs.join(part, key == part["first_id"], "left_semi") for part in (firsts.where("count = 1"), firsts.where("count > 1"))
+    )
     return once.unionByName(repeated.dropDuplicates(["doc_id", "text"])).select(docs.columns)

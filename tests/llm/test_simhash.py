@@ -98,3 +98,12 @@ def test_repeated_rows_leave_one_document(spark):
     rows = [(7, text), (7, text), (9, text), (8, "completely different words about trains and stations in winter")]
     kept = one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(r.doc_id for r in kept.collect()) == [7, 8]
+
+
+def test_rows_without_an_id_stay_unless_they_are_copies(spark):
+    # Made-up texts, two of them twice.
+    fox = "the quick brown fox jumps over the lazy dog near the river bank"
+    trains = "completely different words about trains and stations in winter"
+    rows = [(7, fox), (None, fox), (None, trains), (None, trains), (None, "a third text that tells of ships and harbours in spring")]
+    kept = one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(7, fox), (0, trains), (0, rows[-1][1])])
