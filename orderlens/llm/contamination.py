@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import math
 import re
+import sys
+import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,14 +30,45 @@ STEP, STEP_BACK = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C1
 MIX = np.uint64(0xD6E8FEB86659FD93)
 BYTES_AT_ONCE = 1 << 20
 
+
+def _parts_words(char: str) -> bool:
+    """Punctuation, symbols, spaces and line ends, with the two spaces of no width."""
+    category = unicodedata.category(char)
+    return category[0] in "PSZ" or category == "Cc" or char in "\u200b\ufeff"
+
+
+def _runs(wanted: Callable[[str], bool]) -> str:
+    """The characters beyond ASCII that are `wanted`, as ranges of a regular expression."""
+    codes = np.array([c for c in range(128, sys.maxunicode + 1) if wanted(chr(c))])
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1))
+
+
+BETWEEN_WORDS = re.compile(f"[{_runs(_parts_words)}]+")
+# Chinese, Japanese, Thai, Lao, Burmese and Khmer put no spaces between words.
+UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
+# Bytes of ASCII and of the Latin and Cyrillic letters from À to ѿ, among which only × and ÷ are none.
+LETTER_BYTES = bytes([*range(0xC0), *range(0xC3, 0xCA), 0xD0, 0xD1])
+
 # Letters and digits of ASCII, and every byte of a longer UTF-8 character.
 WORD_BYTE = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
+def _plain(text: str) -> bytes:
+    """Lower-case UTF-8 in which ASCII characters part all words."""
+    text = text.lower()
+    raw = text.encode("utf-8", "surrogatepass")
+    if not raw.translate(None, LETTER_BYTES) and "×" not in text and "÷" not in text:
+        return raw
+    return UNSPACED.sub(r" \g<0> ", BETWEEN_WORDS.sub(" ", text)).encode("utf-8", "surrogatepass")
+
+
 def words(text: str | None) -> list[bytes]:
-    """Lower-case words: runs of letters, digits and characters beyond ASCII."""
-    return WORD.findall((text or "").lower().encode("utf-8", "surrogatepass"))
+    """Lower-case words: runs of letters and digits, and single characters of scripts without spaces."""
+    return WORD.findall(_plain(text or ""))
 
 
 def shingles(tokens: list[bytes], length: int) -> set[tuple[bytes, ...]]:
@@ -53,7 +86,7 @@ def run_hashes(texts: list[str], lengths: Iterable[int]) -> Iterator[tuple[int,
 
     All texts are hashed together from prefix sums over their bytes.
     """
-    parts = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
+    parts = [_plain(t) for t in texts]
     data = np.frombuffer(b"\0".join(parts) + b"\0", dtype=np.uint8)
     inside = WORD_BYTE[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))

@@ -1,12 +1,17 @@
 import re
+import unicodedata
 
 import numpy as np
 
 from orderlens.llm.contamination import find_leaks, run_hashes, without_leaks
 
 
+def slow_words(text):
+    return re.findall(r"\w+", "".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in (text or "").lower()))
+
+
 def slow_shingles(text, n):
-    words = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", (text or "").lower())
+    words = slow_words(text)
     n = min(n, len(words))
     return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} if n else set(), n
 
@@ -16,7 +21,7 @@ def slow_leaks(docs, items):
     for item_id, item in items:
         wanted, n = slow_shingles(item, 5)
         for doc_id, text in docs:
-            words = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", (text or "").lower())
+            words = slow_words(text)
             own = {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
             if wanted and len(wanted & own) >= 0.8 * len(wanted):
                 found.add((doc_id, item_id))
@@ -48,6 +53,15 @@ def test_partial_short_and_odd_items(spark, documents):
     assert find_leaks(documents(texts), benchmark.where("false")).count() == 0
 
 
+def test_items_beside_other_punctuation_and_without_spaces(spark, documents):
+    item = "ten plain words that stand directly inside a curly quote"
+    chinese, japanese = "北京的秋天比上海冷得多", "東京の冬は大阪より少し寒いです"
+    texts = [f"he said “{item}”—twice", item.replace(" ", "\u00a0"), f"我们都知道{chinese}，所以要多穿衣服。", f"「{japanese}」と言った", "北京的天"]
+    benchmark = spark.createDataFrame([(1, item), (2, chinese), (3, japanese)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(texts), benchmark).collect()}
+    assert found == {(0, 1), (1, 1), (2, 2), (3, 3)}
+
+
 def test_runs_stay_inside_their_text_and_hash_alike():
     texts = ["a b c d e f", "", "x", "zz A b C d E f"]
     ((_, runs, owner),) = run_hashes(texts, [5])
