@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.tokens import vocabulary_path, word_encoder
 
-END = (0).to_bytes(4, "little")
 IDS_AT_ONCE = 1 << 24
 
 
@@ -31,17 +30,19 @@ class Capacity:
     weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int = 2048) -> DataFrame:
-    """Each document's ids with a final 0, cut into pieces of at most `longest` ids.
+def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int = 2048, end: int = 0) -> DataFrame:
+    """Each document's ids with a final `end`, cut into pieces of at most `longest` ids.
 
-    Returns doc_id, piece, start, length and ids (little-endian 32-bit
-    numbers).  A null text is an empty one: its only id is the final 0.
+    Returns doc_id, piece, start, length, doc_tokens (the document's ids in
+    all) and ids (little-endian 32-bit numbers).  A null text is an empty
+    one: its only id is the final one.
     """
+    final = end.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
-        names = ["doc_id", "piece", "start", "length", "ids"]
-        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+        names = ["doc_id", "piece", "start", "length", "doc_tokens", "ids"]
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
         def batch(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
@@ -49,10 +50,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int = 2048) -> D
         for texts in batches:
             rows, size = [], 0
             for doc_id, text in zip(texts.column(0).to_pylist(), texts.column(1)):
-                ids = encoder.encode(text.as_py()) + END
+                ids = encoder.encode(text.as_py()) + final
                 for piece, at in enumerate(range(0, len(ids), 4 * longest)):
                     part = ids[at : at + 4 * longest]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, len(ids) // 4, part))
                 size += len(ids)
                 if size >= IDS_AT_ONCE:
                     yield batch(rows)
@@ -60,7 +61,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int = 2048) -> D
             if rows:
                 yield batch(rows)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, doc_tokens long, ids binary"
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
@@ -126,4 +128,4 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     any others, and an empty table gives an empty result.
     """
     pieces = token_pieces(docs, vocabulary_path(tokenizer_dir), capacity.tokens)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), docs.count(), capacity)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "doc_tokens"), docs.count(), capacity)

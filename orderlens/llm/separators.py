@@ -22,7 +22,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, separator
     """Write the documents' ids as flat files: 16-bit ids, with `separator` after each document."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path, special_as_text=True)  # only a document's end gives the separator
         for batch in batches:
             ids = [np.frombuffer(encoder.encode(t.as_py()), "<u4").astype("<u2").tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["ids"])

@@ -29,11 +29,17 @@ class WordEncoder(dict):
 
     For vocabularies that drop white space, so that the ids of a text are
     those of its words in a row.  Keeps at most `most_words` words.
+
+    The name of a special token in a text gives that token's id, as the
+    tokenizer does by default.  With `special_as_text` it is ordinary text,
+    so that no text can contain a special id.
     """
 
-    def __init__(self, path: str, most_words: int = 800_000):
+    def __init__(self, path: str, most_words: int = 800_000, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = special_as_text
+        special = [] if special_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.letters = _byte_letters()
         self.parts: dict[str, bytes] = {}
         self.most_words = most_words
@@ -51,7 +57,7 @@ class WordEncoder(dict):
             self.clear()
         if len(self.parts) >= self.most_words:
             self.parts.clear()
-        if PLAIN.fullmatch(chunk):
+        if PLAIN.fullmatch(chunk) and not self.special.search(chunk):
             ids = b"".join(map(self._part, PART.findall(chunk.lower())))
         else:
             ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -63,9 +69,9 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, special_as_text: bool = False) -> WordEncoder:
     """The encoder of this worker process for a vocabulary file."""
-    return WordEncoder(path)
+    return WordEncoder(path, special_as_text=special_as_text)
 
 
 def vocabulary_path(tokenizer_dir: str | None = None) -> str:

@@ -6,12 +6,11 @@ from tokenizers import Tokenizer
 from orderlens.llm.packing import Capacity, best_fit, pack, pack_documents, token_pieces
 from orderlens.llm.tokens import WordEncoder, vocabulary_path
 
-ODD = [None, "", " \n", "Don't STOP—it's 12½ ﬁne ÅÅ İstanbul ΣΑΣ", "x y\x1cz é", "word " * 5000, "<|endoftext|> a<|endoftext|>b", "日本語 текст 🙂"]
+ODD = [None, "", " \n", "Don't STOP—it's 12½ ﬁne ÅÅ İstanbul ΣΑΣ", "x y\x1cz é", "word " * 5000, "<|endoftext|> a<|endoftext|>b <|ENDOFTEXT|> <|endoftext", "日本語 текст 🙂"]
 
 
 def slow_ids(texts):
     tokenizer = Tokenizer.from_file(vocabulary_path())
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
 
 
