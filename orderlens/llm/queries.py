@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import contamination, packing, quality, shards, simhash, surrogates, toxicity, urls
+from orderlens.llm import contamination, negatives, packing, periods, quality, shards, simhash, surrogates, tiers, toxicity, urls
 from orderlens.sources import table_path
 
 SHARDS = 16
@@ -73,6 +73,38 @@ def packed_sequences(spark: SparkSession, d: str) -> DataFrame:
     return packing.pack_documents(read(spark, d, "documents"))
 
 
+def tiered_sequences(spark: SparkSession, d: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2048, 1024, 512 or 256 tokens."""
+    packed = tiers.pack_tiers(read(spark, d, "documents"))
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window", "step"
+    )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number of runs of each document, its most repetitive one, and checksums of all runs and of the text without them."""
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    ranked = F.transform("runs", lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r.alias("run")))
+    best = F.array_max(ranked)["run"]
+    found = periods.collapse_repeats(docs).withColumn("best", best)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth row of a table of embeddings."""
+    rows = embeddings.select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    return negatives.mine_hard_negatives(rows, F.col("id") % 50 == 0)
+
+
 def held_out() -> Column:
     """One document in four, whose label no model here learns from."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
