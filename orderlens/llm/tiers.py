@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,7 +140,7 @@ def pack_tiers(
     windows: tuple[int, ...] = WINDOWS,
     end: int = 1,
     step_tokens: int = 1 << 16,
-    group_bytes: int = 1 << 25,
+    group_bytes: int = 1 << 23,
 ) -> DataFrame:
     """The token ids of all documents, packed into sequences of the given window sizes.
 
@@ -164,14 +165,14 @@ def pack_tiers(
 
     def place(group: pa.Table) -> pa.Table:
         # In one order, so that a task run again gives the same sequences.
-        group = group.sort_by([(c, "ascending") for c in ("doc_id", "start", "length", "ids")])
-        sequences = fill_windows(group["length"].to_pylist(), windows)
+        order = pc.sort_indices(group, [(c, "ascending") for c in ("doc_id", "start", "length", "ids")]).to_numpy()
+        sequences = fill_windows(group["length"].to_numpy()[order].tolist(), windows)
         base = group["packed"][0].as_py() << 32
         rows = []
         for i, (sequence, step) in enumerate(zip(sequences, deal_steps(sequences, step_tokens))):
             offset = 0
             for piece, start, length in sequence.parts:
-                rows.append((piece, start, length, base + i, offset, sequence.window, base + step))
+                rows.append((order[piece], start, length, base + i, offset, sequence.window, base + step))
                 offset += length
         piece, skipped, length, sequence_id, offset, window, step = np.array(rows, dtype=np.int64).T
         ids = [group["ids"][p].as_buffer()[4 * s : 4 * (s + n)].to_pybytes() for p, s, n, *_ in rows]
