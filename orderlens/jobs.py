@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import latest_orders as _latest_orders
 from orderlens.plans import (
+    affinity,
     approx,
+    cube,
     customers as cust,
     delivery,
     exploration,
@@ -24,15 +26,19 @@ from orderlens.plans import (
     geography,
     models,
     money,
+    nearby,
     payments as pay,
     places,
     planning,
     products as prod,
     publish,
     quality,
+    ratings,
     report,
     reviews,
     sellers as sell,
+    spelling,
+    transit,
     trends,
 )
 from orderlens.schemas import TABLE_NAMES, conform
@@ -487,3 +493,55 @@ def monthly_demand_forecast(spark: SparkSession, d: str) -> DataFrame:
 
 def delivery_zone_clusters(spark: SparkSession, d: str) -> DataFrame:
     return planning.delivery_zone_clusters(_t(spark, d, "geolocation"), _t(spark, d, "customers"), _t(spark, d, "shop_orders"))
+
+
+# Looking back at each moment
+
+
+def seller_rating_at_purchase(spark: SparkSession, d: str) -> DataFrame:
+    return ratings.seller_rating_at_purchase(
+        _t(spark, d, "order_items"), _t(spark, d, "shop_orders"), _t(spark, d, "order_reviews")
+    )
+
+
+def orders_in_transit(spark: SparkSession, d: str) -> DataFrame:
+    return transit.orders_in_transit(_t(spark, d, "shop_orders"))
+
+
+def delivery_survival(spark: SparkSession, d: str) -> DataFrame:
+    return transit.delivery_survival(_t(spark, d, "shop_orders"), _t(spark, d, "customers"))
+
+
+def sales_cube(spark: SparkSession, d: str) -> DataFrame:
+    return cube.sales_cube(
+        _t(spark, d, "order_items"), _t(spark, d, "shop_orders"), _t(spark, d, "customers"), _t(spark, d, "products")
+    )
+
+
+# Places near each other, and names near each other
+
+
+def nearest_sellers(spark: SparkSession, d: str) -> DataFrame:
+    return nearby.nearest_sellers(*[_t(spark, d, t) for t in ("customers", "sellers", "order_items", "products", "geolocation")])
+
+
+def misspelt_cities(spark: SparkSession, d: str) -> DataFrame:
+    return spelling.misspelt_cities(*[_t(spark, d, t) for t in ("customers", "sellers", "address_changes", "geolocation")])
+
+
+# What people buy together and one after another
+
+
+def _category_purchases(spark: SparkSession, d: str) -> DataFrame:
+    return affinity.category_purchases(*[_t(spark, d, t) for t in ("customers", "shop_orders", "order_items", "products")])
+
+
+def shared_buyers_between_categories(spark: SparkSession, d: str) -> DataFrame:
+    """Store one summary of buyers per category, and estimate from these how many buyers each two share."""
+    path = shared_dir(spark, "category_buyers", _tag(d))
+    write_table(affinity.buyer_sketches(_category_purchases(spark, d)), path)
+    return affinity.shared_buyers(spark.read.parquet(path))
+
+
+def category_purchase_sequences(spark: SparkSession, d: str) -> DataFrame:
+    return affinity.category_purchase_sequences(_category_purchases(spark, d))

@@ -91,6 +91,22 @@ DECLARED: dict[str, list[tuple[str, str]]] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(DECLARED)
 
+# Feeds that arrive beside the eight tables.
+FEEDS: dict[str, list[tuple[str, str]]] = {
+    "payment_notices": [
+        ("order_id", "text"),
+        ("notice_time", "timestamp without time zone"),
+        ("outcome", "text"),
+    ],
+    "address_changes": [
+        ("customer_unique_id", "text"),
+        ("changed_at", "timestamp without time zone"),
+        ("new_zip_code_prefix", "integer"),
+        ("new_city", "text"),
+        ("new_state", "text"),
+    ],
+}
+
 _SPARK_TYPES: dict[str, DataType] = {
     "text": StringType(),
     "integer": IntegerType(),
@@ -100,11 +116,11 @@ _SPARK_TYPES: dict[str, DataType] = {
 
 
 def schema(table: str) -> StructType:
-    """The Spark schema of a declared table; every field nullable."""
+    """The Spark schema of a declared table or feed; every field nullable."""
     try:
-        cols = DECLARED[table]
+        cols = (DECLARED | FEEDS)[table]
     except KeyError:
-        raise ValueError(f"unknown table {table!r}; expected one of {TABLE_NAMES}") from None
+        raise ValueError(f"unknown table {table!r}; expected one of {(*TABLE_NAMES, *FEEDS)}") from None
     return StructType([StructField(name, _SPARK_TYPES[t], True) for name, t in cols])
 
 

@@ -18,6 +18,8 @@ TABLES = (
     "products",
     "sellers",
     "geolocation",
+    "payment_notices",
+    "address_changes",
 )
 
 

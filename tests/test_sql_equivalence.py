@@ -5,19 +5,25 @@ import pytest
 from orderlens import jobs
 from orderlens.operators import latest
 from orderlens.plans import (
+    affinity,
+    cube,
     customers,
     delivery,
     exploration,
     facts,
     geography,
     money,
+    nearby,
     payments,
     places,
     products,
     publish,
     quality,
+    ratings,
     reviews,
     sellers,
+    spelling,
+    transit,
     trends,
 )
 from tests.sqlcheck import assert_same_rows, run_sql
@@ -93,6 +99,13 @@ CASES = {
     "timestamp_sequence_check": (jobs.timestamp_sequence_check, quality.TIMESTAMP_SEQUENCE_CHECK_SQL),
     "order_status_funnel": (jobs.order_status_funnel, quality.ORDER_STATUS_FUNNEL_SQL),
     "orders_latest_state": (jobs.orders_latest_state, latest.LATEST_ORDERS_SQL),
+    "seller_rating_at_purchase": (jobs.seller_rating_at_purchase, ratings.SELLER_RATING_AT_PURCHASE_SQL),
+    "orders_in_transit": (jobs.orders_in_transit, transit.ORDERS_IN_TRANSIT_SQL),
+    "delivery_survival": (jobs.delivery_survival, transit.DELIVERY_SURVIVAL_SQL),
+    "sales_cube": (jobs.sales_cube, cube.SALES_CUBE_SQL),
+    "nearest_sellers": (jobs.nearest_sellers, nearby.NEAREST_SELLERS_SQL),
+    "misspelt_cities": (jobs.misspelt_cities, spelling.MISSPELT_CITIES_SQL),
+    "category_purchase_sequences": (jobs.category_purchase_sequences, affinity.CATEGORY_PURCHASE_SEQUENCES_SQL),
 }
 
 # Sorted results whose row order is part of the answer.
@@ -124,6 +137,15 @@ def test_matches_sql_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shared_buyers_are_close_to_the_exact_number(spark, data_root, folder):
+    exact = {(a, b): (shared, either) for a, b, shared, either in run_sql(f"{data_root}/{folder}", affinity.SHARED_BUYERS_SQL)}
+    found = {(r[0], r[1]): r[2] for r in jobs.shared_buyers_between_categories(spark, f"{data_root}/{folder}").collect()}
+    assert set(found) == set(exact) and exact
+    for pair, (shared, either) in exact.items():
+        assert abs(found[pair] - shared) <= max(3, (shared * either / 50) ** 0.5)
+
+
 def test_seller_city_law(spark):
     from pyspark.sql import functions as F
 
