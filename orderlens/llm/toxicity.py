@@ -1,24 +1,25 @@
-"""Toxic clauses found by a weighted grammar of finite-state patterns.
-
-A text is read word by word.  A lexicon turns each word into a class
-(insult, threat, target, negation, reported speech or other), and a small
-transducer composes the classes of a clause into a pattern, such as a negated
-insult or a threat at a target.  Patterns carry weights, learned from
-labelled documents, so what counts is the matched clause and not the word
-alone.
+"""Toxic clauses found by a weighted grammar of finite-state transducers.
+
+A text is read word by word.  A lexicon gives each word a class: insult,
+threat, target, negation, verb of saying or other.  Transducers for negation,
+reported speech, targets and clauses, composed into one machine, turn the
+classes into matched clauses, such as a negated insult or a threat at a
+target.  Clauses carry weights learned from labelled documents, so what
+counts is the matched clause and not the word alone.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.storage import stored
+from orderlens.llm.transducers import END, INSULT, NEGATION, OTHER, REPORT, TARGET, THREAT, clause_table
 
 # Seed words of the classes that need no labels: they only matter beside an insult or a threat.
 NEGATIONS = frozenset("not no never isn't aren't wasn't don't kein keine nicht nie pas jamais nunca jamás".split())
@@ -27,9 +28,18 @@ TARGETS = frozenset("you your you're he she they him them du dich ihr sie tu toi
 THREATS = frozenset("kill murder shoot stab strangle töten erschießen tuer étrangler matar disparar".split())
 
 CLAUSE_END = frozenset(".!?;:")
+CLASSES = {THREAT: THREATS, TARGET: TARGETS, NEGATION: NEGATIONS, REPORT: REPORTS, END: CLAUSE_END}
 WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?;:\n]")
 STEMS = (4, 5, 6)
-REACH = 4  # words between which a modifier still belongs to an insult or threat
+
+# A clause weighs at most this share of the same clause without the modifier.
+# Labels may not show it: a document can be toxic for its other clauses.
+MOST = {"reported ": 0.7, "negated ": 0.5}
+
+
+@lru_cache(maxsize=1)
+def _machine() -> list[list[tuple[int, str]]]:
+    return clause_table()
 
 
 class _Classes(dict):
@@ -38,10 +48,10 @@ class _Classes(dict):
     def __init__(self, grammar: Grammar):
         self.grammar = grammar
 
-    def __missing__(self, word: str) -> str:
+    def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        found = self[word] = self.grammar._core(word)
+        found = self[word] = self.grammar._class(word)
         return found
 
 
@@ -62,47 +72,43 @@ class Grammar:
         return {k: v for k, v in self.__dict__.items() if k != "known"}
 
     def patterns(self, text: str) -> dict[str, int]:
-        """How often each pattern occurs in the text."""
+        """How often each kind of clause occurs in the text."""
         found: dict[str, int] = {}
-        tokens = WORD.findall(text.lower())
-        marks = [i for i, word in enumerate(tokens) if self.known[word]]
-        for i in marks:
-            left, right = i, i + 1
-            while left and i - left < REACH and tokens[left - 1] not in CLAUSE_END:
-                left -= 1
-            while right < len(tokens) and right - i <= REACH and tokens[right] not in CLAUSE_END:
-                right += 1
-            before, around = tokens[left:i], tokens[left:right]
-            name = self.known[tokens[i]]
-            if not NEGATIONS.isdisjoint(before):
-                name = "negated " + name
-            if not REPORTS.isdisjoint(around):
-                name = "reported " + name
-            if not TARGETS.isdisjoint(around):
-                name += " at target"
-            found[name] = found.get(name, 0) + 1
+        machine, known = _machine(), self.known
+        row = machine[0]
+        for word in WORD.findall(text.lower()):
+            following, clause = row[known[word]]
+            row = machine[following]
+            if clause:
+                found[clause] = found.get(clause, 0) + 1
+        if last := row[END][1]:
+            found[last] = found.get(last, 0) + 1
         return found
 
-    def _core(self, word: str) -> str:
-        """Class of a word that a pattern can be built on, or nothing."""
+    def _class(self, word: str) -> int:
         if word in self.words or any(word[:n] in self.stems for n in STEMS):
-            return "insult"
-        return "threat" if word in THREATS else ""
+            return INSULT
+        return next((symbol for symbol, words in CLASSES.items() if word in words), OTHER)
 
     def score(self, text: str | None) -> float:
         """Chance that the text is toxic: one minus the chance that each matched clause is harmless."""
         harmless = 1 - self.prior
         for name, times in self.patterns(text or "").items():
-            harmless *= (1 - self._weight(name)) ** min(times, 20)
+            harmless *= (1 - self._weight(name)) ** times
         return 1 - harmless
 
-    def _weight(self, pattern: str) -> float:
-        """Learned weight; a pattern not seen in training takes the mean of those with the same core."""
-        if pattern in self.weights:
-            return self.weights[pattern]
-        core = "insult" if "insult" in pattern else "threat"
+    def _weight(self, clause: str) -> float:
+        """Learned weight, bounded for reported and negated clauses.
+
+        A clause not seen in training takes the mean of those with the same core.
+        """
+        core = "insult" if "insult" in clause else "threat"
         alike = [weight for name, weight in self.weights.items() if core in name]
-        return sum(alike) / len(alike) if alike else self.prior
+        weight = self.weights.get(clause, sum(alike) / len(alike) if alike else self.prior)
+        for modifier, most in MOST.items():
+            if clause.startswith(modifier):
+                return min(weight, most * self._weight(clause.removeprefix(modifier)))
+        return weight
 
 
 def _stems(word: Column) -> Column:

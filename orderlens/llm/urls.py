@@ -11,6 +11,8 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.storage import stored
+
 
 class UrlRule(NamedTuple):
     """Holds for a host with all its subdomains, where the URL's path starts with `path`."""
@@ -20,19 +22,28 @@ class UrlRule(NamedTuple):
     verdict: str
 
 
+def rank(rule: UrlRule) -> tuple[int, int]:
+    """Orders the rules that fit one URL: by length of host and path, then by length of the host.
+
+    Two of them are equal only if they have the same host and path.
+    """
+    return len(rule.host) + len(rule.path), len(rule.host)
+
+
 class Node:
     """A step of the trie: next labels or segments, paths that may start here, and rules that end here."""
 
-    __slots__ = ("below", "paths", "starts")
+    __slots__ = ("below", "longest_start", "paths", "starts")
 
     def __init__(self) -> None:
         self.below: dict[str, Node] = {}
         self.paths: Node | None = None
         self.starts: dict[str, UrlRule] = {}
+        self.longest_start = 0
 
 
 class UrlTrie:
-    """Host labels from the last to the first, then path segments; the longest rule wins.
+    """Host labels from the last to the first, then path segments; the rule of the greatest `rank` wins.
 
     The last segment of a rule's path may be the beginning of a longer
     segment of the URL.  Of two rules for the same host and path the first
@@ -51,9 +62,10 @@ class UrlTrie:
             for segment in segments:
                 node = node.below.setdefault(segment, Node())
             node.starts.setdefault(start, rule)
+            node.longest_start = max(node.longest_start, len(start))
 
     def longest(self, host: str, path: str) -> UrlRule | None:
-        """The rule with the longest host that fits, and of those the longest path."""
+        """The longest rule that fits, counting host and path together; see `rank`."""
         best, node = None, self.root
         segments = path.split("/")
         for label in reversed(host.split(".")):
@@ -64,11 +76,10 @@ class UrlTrie:
             for segment in segments:
                 if at is None:
                     break
-                fits = [s for s in at.starts if segment.startswith(s)]
-                if fits:
-                    rule = at.starts[max(fits, key=len)]
-                    if best is None or len(rule.host) + len(rule.path) >= len(best.host) + len(best.path):
-                        best = rule
+                longest = min(len(segment), at.longest_start)
+                start = next((segment[:n] for n in range(longest, -1, -1) if segment[:n] in at.starts), None)
+                if start is not None and (best is None or rank(at.starts[start]) > rank(best)):
+                    best = at.starts[start]
                 at = at.below.get(segment)
         return best
 
@@ -80,14 +91,14 @@ def _slices(rules: Iterable[UrlRule], size: int) -> Iterator[list[UrlRule]]:
 
 
 def _longest_rule(trie: Broadcast) -> Column:
-    """Length, text and verdict of the longest rule of a trie for the columns host and path."""
+    """Rank, text and verdict of the longest rule of a trie for the columns host and path."""
 
-    @F.pandas_udf("length int, rule string, verdict string")
+    @F.pandas_udf("length int, host_length int, rule string, verdict string")
     def decide(host: pd.Series, path: pd.Series) -> pd.DataFrame:
         fits = [trie.value.longest(h, p) for h, p in zip(host, path)]
         return pd.DataFrame(
-            [(len(r.host) + len(r.path), r.host + r.path, r.verdict) if r else (-1, None, None) for r in fits],
-            columns=["length", "rule", "verdict"],
+            [(*rank(r), r.host + r.path, r.verdict) if r else (-1, -1, None, None) for r in fits],
+            columns=["length", "host_length", "rule", "verdict"],
         )
 
     return decide("host", "path")
@@ -103,8 +114,13 @@ def filter_urls(
     fits decides, whether it allows or blocks; a page that no rule fits gets
     the `default` verdict and a null rule.
 
+    Of equally long rules the one with the longer host counts, and of
+    repeated ones the first.
+
     At most `rules_at_once` rules are sent to the executors as one trie.  A
-    longer list becomes several tries, and the longest of their answers counts.
+    longer list takes several passes over the pages, each with a trie of its
+    own and a stored result, so memory does not grow with the list; the
+    verdicts are the same.
 
     pages needs page_id and url; other columns are ignored.  A null URL, or
     one without `://`, has an empty host and path.  Repeated rows each get a
@@ -116,10 +132,19 @@ def filter_urls(
     path = F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1)
     found = pages.select("page_id", host.alias("host"), path.alias("path"))
     context = pages.sparkSession.sparkContext
-    answers = [_longest_rule(context.broadcast(UrlTrie(part))) for part in _slices(rules, rules_at_once)]
-    if not answers:
-        return found.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
-    best = F.greatest(*answers) if len(answers) > 1 else answers[0]
-    return found.withColumn("best", best).select(
+    none = F.lit(None).cast("struct<length: int, host_length: int, rule: string, verdict: string>")
+    found = found.withColumn("best", none)
+    trie = None
+    for part in _slices(rules, rules_at_once):
+        if trie is not None:
+            found = stored(found)
+            trie.destroy()
+        trie = context.broadcast(UrlTrie(part))
+        found = found.withColumn("new", _longest_rule(trie))
+        better = F.col("best").isNull() | (
+            F.struct("new.length", "new.host_length") > F.struct("best.length", "best.host_length")
+        )
+        found = found.withColumn("best", F.when(better, F.col("new")).otherwise(F.col("best"))).drop("new")
+    return found.select(
         "page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )

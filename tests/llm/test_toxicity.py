@@ -1,3 +1,8 @@
+from collections import Counter
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from orderlens.llm.queries import TOXIC_FROM, toxicity_scores
 from orderlens.llm.toxicity import Grammar, learn_grammar, toxicity
 
@@ -44,3 +49,41 @@ def test_odd_rows(spark, documents):
     none, empty, many, calm = (r.s for r in scores.orderBy("doc_id").collect())
     assert none == empty == calm < 0.3 and 0.9 < many <= 1
     assert learn_grammar(labelled.where("false")) == Grammar()
+
+
+# Made-up words of each class; "blarg" is the insult.
+SAMPLE = ["blarg", "kill", "you", "not", "said", "so", ".", "them", "never"]
+
+
+def slow_clauses(words):
+    """Looks around every insult and threat on its own."""
+    found, start = Counter(), 0
+    for end in [i for i, w in enumerate(words) if w == "."] + [len(words)]:
+        clause = words[start:end]
+        start = end + 1
+        cores = [i for i, w in enumerate(clause) if w in ("blarg", "kill")]
+        for i, following in zip(cores, [*cores[1:], len(clause)]):
+            name = "insult" if clause[i] == "blarg" else "threat"
+            if {"not", "never"} & set(clause[max(0, i - 4) : i]):
+                name = "negated " + name
+            if "said" in clause[:following]:
+                name = "reported " + name
+            if {"you", "them"} & set(clause[max(0, i - 4) : i] + clause[i + 1 : min(following, i + 5)]):
+                name += " at target"
+            found[name] += 1
+    return found
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.sampled_from(SAMPLE), max_size=25))
+def test_composed_transducers_match_a_slow_search(words):
+    assert Grammar(words=frozenset(["blarg"])).patterns(" ".join(words)) == slow_clauses(words)
+
+
+def test_negated_and_reported_insults_weigh_less(spark):
+    grammar = learn_grammar(build(spark, [(TOXIC, 1), (TOXIC, 1), (TOXIC, 1), (CLEAN, 0)]))
+    direct = grammar.score("you are a blarg")
+    for milder in ("you are not a blarg", "someone said you are a blarg", "you are a blarg, he said"):
+        assert grammar.score(milder) < 0.75 * direct
+    assert grammar.score("you are a blarg not a friend") == direct  # the negation comes after it
+    assert grammar.score("you blarg. " * 2) > direct

@@ -41,3 +41,18 @@ def test_odd_urls(spark):
     assert found == dict(enumerate(cases.values()))
     assert filter_urls(pages, []).where("verdict = 'allow'").count() == len(cases)
     assert filter_urls(pages.where("false"), rules).count() == 0
+
+
+def test_slices_of_the_list_change_nothing(spark):
+    rules = [
+        UrlRule("b.org", "/xx", "block"),
+        UrlRule("a.b.org", "/", "allow"),
+        UrlRule("a.b.org", "/", "block"),  # repeated: the first one counts
+        UrlRule("org", "/xx/", "allow"),
+        UrlRule("b.org", "/x", "allow"),
+    ]
+    urls = ["http://a.b.org/xx/1", "http://b.org/xx/1", "http://c.org/xx/1", "http://b.org/x", "http://a.b.org/y"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    answers = [[(r.rule, r.verdict) for r in filter_urls(pages, rules, rules_at_once=n).orderBy("page_id").collect()] for n in (1, 2, 3, 9)]
+    assert answers[0] == answers[1] == answers[2] == answers[3]
+    assert answers[0] == [("a.b.org/", "allow"), ("b.org/xx", "block"), ("org/xx/", "allow"), ("b.org/x", "allow"), ("a.b.org/", "allow")]
