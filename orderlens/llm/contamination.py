@@ -26,6 +26,8 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from orderlens.llm.storage import stored
+
 STEP, STEP_BACK = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 MIX = np.uint64(0xD6E8FEB86659FD93)
 BYTES_AT_ONCE = 1 << 20
@@ -194,18 +196,22 @@ def contained_items(
 ) -> DataFrame:
     """docs with an added array column `leaks` of the test items (item_id, containment) each text contains.
 
-    Only one index of at most `items_at_once` items is sent to the executors
-    at a time; a larger benchmark takes several passes with the same result.
+    Only one index of at most `items_at_once` items is in memory at a time.  A
+    larger benchmark takes several passes with the same result, and each pass
+    stores its rows for the next.  A column `leaks` of docs is overwritten.
     An item shorter than a shingle counts as one shingle of its own length.
     Null texts and items without words contain and match nothing.
     """
     context = docs.sparkSession.sparkContext
-    columns = [
-        _found_items(context.broadcast(ItemIndex(part, shingle, containment)))
-        for part in _slices(benchmark, items_at_once)
-    ]
-    none = F.array().cast("array<struct<item_id: long, containment: double>>")
-    return docs.withColumn("leaks", F.concat(*columns) if columns else none)
+    docs = docs.withColumn("leaks", F.array().cast("array<struct<item_id: long, containment: double>>"))
+    index = None
+    for part in _slices(benchmark, items_at_once):
+        if index is not None:
+            docs = stored(docs)
+            index.destroy()
+        index = context.broadcast(ItemIndex(part, shingle, containment))
+        docs = docs.withColumn("leaks", F.concat("leaks", _found_items(index)))
+    return docs
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, containment: float = 0.8) -> DataFrame:
@@ -224,5 +230,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, containm
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, containment: float = 0.8) -> DataFrame:
     """The documents that contain no test item, with their columns as they were."""
-    row = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "text")
     return contained_items(row, benchmark, shingle, containment).where(F.size("leaks") == 0).select("doc.*")

@@ -116,16 +116,23 @@ def pack(pieces: DataFrame, n_docs: int, capacity: Capacity = Capacity(), group_
     return dealt.groupBy("packed").applyInPandas(place, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: Capacity = Capacity()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_dir: str | None = None, capacity: Capacity = Capacity(), with_ids: bool = False
+) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences.
 
     Returns doc_id, piece, start, length, ids_crc32 (of the piece's ids as
-    little-endian 32-bit numbers), sequence_id and offset.  Pack the result
-    of token_pieces itself to keep the ids.
+    little-endian 32-bit numbers), sequence_id and offset, and `with_ids`
+    the ids themselves.  A sequence is its pieces' ids in order of offset.
 
     docs needs doc_id and text; other columns are ignored.  Null and empty
     texts are one end-of-document id long.  Repeated rows are packed like
     any others, and an empty table gives an empty result.
     """
     pieces = token_pieces(docs, vocabulary_path(tokenizer_dir), capacity.tokens)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "doc_tokens"), docs.count(), capacity)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("doc_tokens")
+    if not with_ids:
+        return pack(pieces.drop("ids"), docs.count(), capacity)
+    # Groups hold the ids too, so their number follows the size of the texts: 2048 documents of 4 KB each.
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 4096)).first()[0] or 0
+    return pack(pieces, size // 4096, capacity, group_size=2048)

@@ -135,9 +135,13 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, spreads: flo
     A null text counts as an empty one and fails the base rule.  Null
     languages and sources form groups of their own.  Repeated rows each get
     a row.  An empty table gives an empty result.
+
+    Limits are fixed when this function runs.  Another run may place them a
+    little differently, within the error of the sketches.
     """
     measured = stored(measure_documents(docs))
-    limits = quality_thresholds(quality_sketches(measured, rules), rules, spreads)
+    # The sketches are random, so limits computed again could differ. Stored, they agree for every read of the result.
+    limits = stored(quality_thresholds(quality_sketches(measured, rules), rules, spreads))
     limits = limits.withColumnsRenamed({"lang": "group_lang", "source": "group_source"})
     fits = F.lit(True)
     for r in rules:

@@ -216,7 +216,9 @@ def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataF
     """The documents without near copies: of each group, the one with the smallest doc_id stays.
 
     Rows that repeat both doc_id and text count as one document.  Rows without
-    a doc_id take part too, and stay if their group has no row with one.
+    a doc_id take part too, and stay if their group has no row with one.  All
+    null and empty texts are near copies of each other.  Columns pass through
+    as they are, and an empty table gives an empty result.
     """
     # In place of a missing doc_id: a number from the text, in the upper half of all positive ones.
     made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
@@ -226,4 +228,4 @@ def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataF
     once, repeated = (
         docs.join(part, key == part["first_id"], "left_semi") for part in (firsts.where("count = 1"), firsts.where("count > 1"))
     )
-    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"])).select(docs.columns)
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))

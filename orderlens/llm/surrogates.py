@@ -278,7 +278,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
         rows = [replace_private(t, secret) if t else (t, []) for t in text]
         return pd.DataFrame(rows, columns=["text", "kinds"])
 
-    row = docs.select(F.struct(*(F.col(c) for c in docs.columns if c not in ("text", "replaced"))).alias("kept"), replace("text").alias("new"))
+    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("text", "replaced"))).alias("kept"), replace("text").alias("new"))
     columns = {c: F.col(f"kept.`{c}`") for c in docs.columns if c not in ("text", "replaced")}
     columns["text"], order = F.col("new.text"), [c for c in docs.columns if c != "replaced"]
     return row.select(*(columns[c].alias(c) for c in order), F.col("new.kinds").alias("replaced"))
