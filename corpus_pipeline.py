@@ -2,6 +2,12 @@
 
 Each stage takes (spark, docs, dataset_dir) and works on all documents that
 the stage before it kept.  The last one returns the packed sequences.
+
+Documents need doc_id and text; other columns pass through whatever their
+names.  Null and empty texts count as one text without words: they are not
+toxic and contain no test item, one of them stays, and it is packed as its
+end mark alone.  Repeated rows leave one row.  Texts are read whole, however
+long.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -34,13 +40,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, dataset_dir: str)
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    replaced = surrogates.with_surrogates(docs, queries.SURROGATE_KEY).select(docs.columns)
+    replaced = surrogates.with_surrogates(docs, queries.SURROGATE_KEY).select([F.col(f"`{c}`") for c in docs.columns])
+    if "n_chars" not in docs.columns:
+        return replaced
     return replaced.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing.pack_documents(docs)
+    """The training sequences: the token ids of each piece of each document, and where it lies in which sequence."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [
