@@ -1,8 +1,10 @@
 """Licences of files in a source tree, from their notices and their folders.
 
 Each line of a file, and each stretch of it that may be a notice, is compared
-with licence templates by the cosine of their sparse TF-IDF vectors.  Files without a notice inherit the licence of the
-nearest folder above them that has a licence file.
+with licence templates by the cosine of their sparse TF-IDF vectors.  Licences
+of one family share most of their notice, so words in and next to the matched
+stretch tell them apart: "Lesser", "NC" or the version.  Files without a notice
+inherit the licence of the nearest folder above them that has a licence file.
 """
 
 from __future__ import annotations
@@ -24,9 +26,15 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("GPL-3.0", "modify it under the terms of the GNU General Public License as published by"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("proprietary", "All rights reserved"),
@@ -34,6 +42,25 @@ TEMPLATES = [
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 TERM = r"([a-z0-9]+(?:\.[0-9]+)?)"
 
+# A tag that names the licence itself, alone or as an expression of several.
+TAG = r"SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?: (?:AND|OR|WITH) [\w.+-]+)*)"
+# A clause saying that a licence does not apply.
+DENIED = (
+    r"(?i)(?:\b(?:not|never|no longer)|n't)\s+(?:\w+\s+)?"
+    r"(?:released|licen[cs]ed|distributed|available|covered|published|provided|offered)\b[^.;]*"
+)
+# Words of a notice that tell relatives apart, as they stand among its terms.
+VERSION = (
+    r"\b(?:v|version|licen[cs]e|by|nc|nd|sa|attribution|(?:non)?commercial|(?:share)?alike|(?:no)?deriv(?:ative)?s)"
+    r" v?([1-4](?:\.[0-9])?)(?![\w.])"
+)
+CC_TERMS = (
+    r"\b(?:cc|creative commons) (?:by|attribution)"
+    r"((?: (?:nc|nd|sa|non|no|share|(?:non)?commercial|(?:share)?alike|(?:no)?deriv(?:ative)?s))*)(?!\w)"
+)
+# Terms before and after the matched stretch that may hold them.
+BEFORE, AFTER = 2, 14
+
 
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(1))
@@ -43,6 +70,26 @@ def _template_terms(text: str) -> set[str]:
     return set(re.findall(TERM, text.lower()))
 
 
+def _exact_name(name: Column, near: Column) -> Column:
+    """The licence of a template's family that the terms in and around the notice name.
+
+    Without a version next to it, the name has none: "GPL".  Null if only
+    the rest of a GNU notice is there, such as its date.
+    """
+    version = F.regexp_extract(near, VERSION, 1)
+    version = F.when(version == "", "").otherwise(F.concat(F.lit("-"), version, F.when(version.contains("."), "").otherwise(".0")))
+    gnu = F.when(near.rlike(r"\baffero general public"), "AGPL").when(near.rlike(r"\b(?:lesser|library) general public"), "LGPL")
+    terms = F.regexp_extract(near, CC_TERMS, 1)
+    marks = [F.when(terms.rlike(words), mark).otherwise("") for words, mark in (("nc|commercial", "-NC"), ("nd|deriv", "-ND"), ("sa|alike", "-SA"))]
+    return (
+        F.when(name.startswith("GPL-") & ~near.contains("general public"), None)
+        .when(name.startswith("GPL-"), F.concat(F.coalesce(gnu, F.lit("GPL")), version))
+        .when(name.startswith("CC-") & near.rlike(CC_TERMS), F.concat(F.lit("CC-BY"), *marks, version))
+        .when(name.rlike("^(Apache|MPL)-"), F.concat(F.substring_index(name, "-", 1), version))
+        .otherwise(name)
+    )
+
+
 def _weighted_words(lines: DataFrame, counts: DataFrame, n_files: int, weight: dict[str, float]) -> DataFrame:
     """The words of each line in order, with their squared weight and where the line had them before.
 
@@ -76,6 +123,10 @@ def notice_scores(
 
     Either can only reach `least_cosine` if it has one of the template's
     heaviest terms, so lines without them are left out early.
+
+    Clauses that deny a licence don't count.  A tag with the licence's name
+    counts like an exact match.  "All rights reserved" also stands above
+    notices that grant a licence, so it decides only in files without one.
     """
     vocabulary = sorted(set().union(*(_template_terms(t) for _, t in templates)))
     terms = files.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
@@ -97,11 +148,19 @@ def notice_scores(
             rest -= weight[t] ** 2
 
     heavy_term = rf"(?i)(?<![a-z0-9])(?:{'|'.join(map(re.escape, sorted(heavy)))})(?![a-z0-9])"
-    lines = files.where(F.col("text").rlike(heavy_term)).select(
-        "path", F.explode(F.split("text", "\n")).alias("text")
+    notice = F.col("text").rlike(heavy_term) | F.col("text").contains("SPDX-License-Identifier:")
+    rows = F.split("text", "\n")
+    with_next = F.transform(rows, lambda row, i: F.struct(row.alias("text"), F.array_join(F.slice(rows, i + 2, 2), " ").alias("next")))
+    lines = files.where(notice).select("path", F.inline(with_next)).where(notice)
+    lines = stored(
+        lines.select(
+            "path",
+            F.monotonically_increasing_id().alias("line"),
+            _terms(F.regexp_replace("text", DENIED, "")).alias("terms"),
+            F.slice(_terms(F.col("next")), 1, AFTER).alias("next"),
+            F.regexp_extract("text", TAG, 1).alias("tag"),
+        )
     )
-    lines = lines.where(F.col("text").rlike(heavy_term))
-    lines = stored(lines.select("path", F.monotonically_increasing_id().alias("line"), _terms(F.col("text")).alias("terms")))
 
     def cosine(words: Column, start: Column, terms: list[str], norm: float) -> Column:
         """Of the different words from position `start` on."""
@@ -117,29 +176,41 @@ def notice_scores(
 
         def from_word(first: Column, i: Column) -> Column:
             near = F.filter(F.slice(own, i + 1, F.lit(longest)), lambda last: last["pos"] < first["pos"] + longest)
-            return F.array_max(
-                F.transform(
-                    near,
-                    lambda last: cosine(F.slice("words", first["pos"] + 1, last["pos"] - first["pos"] + 1), first["pos"], terms, norm),
-                )
+            return F.array_max(F.transform(near, lambda last: scored(first["pos"], last["pos"] - first["pos"] + 1)))
+
+        def scored(start: Column, length: Column) -> Column:
+            return F.struct(
+                cosine(F.slice("words", start + 1, length), start, terms, norm).alias("cosine"), start.alias("start"), length.alias("length")
             )
 
         return F.array_max(F.transform(own, from_word))
 
     words = _weighted_words(lines, counts, n_files, weight)
     own = [F.filter("words", lambda w: w["term"].isin(terms)).alias(f"own_{n}") for n, (_, terms, _, _) in enumerate(vectors)]
-    scored = []
+    matches = []
     for n, (name, terms, norm, longest) in enumerate(vectors):
         stretch = best_stretch(F.col(f"own_{n}"), terms, norm, longest)
-        whole = cosine(F.col("words"), F.lit(0), terms, norm)
-        scored.append(F.struct(F.greatest(whole, F.when(stretch >= least_stretch, stretch)).alias("cosine"), F.lit(name).alias("license")))
+        whole = F.struct(cosine(F.col("words"), F.lit(0), terms, norm).alias("cosine"), F.lit(0).alias("start"), F.size("words").alias("length"))
+        match = F.greatest(whole, F.when(stretch["cosine"] >= least_stretch, stretch))
+        matches.append(F.struct(match["cosine"].alias("cosine"), F.lit(name).alias("license"), match["start"].alias("start"), match["length"].alias("length")))
+    best = words.select("line", "words", *own).select("line", F.array_max(F.array(*matches)).alias("best")).where(F.col("best.cosine") >= least_cosine)
+
+    start = F.greatest(F.col("best.start") - BEFORE, F.lit(0))
+    near = F.slice(F.concat("terms", "next"), start + 1, F.col("best.start") + F.col("best.length") + AFTER - start)
+    named = lines.join(best, "line").select("path", "best.cosine", _exact_name(F.col("best.license"), F.array_join(near, " ")).alias("license"))
+    tagged = lines.where("tag != ''").select("path", F.lit(1.0).alias("cosine"), F.col("tag").alias("license"))
+    grants = (F.col("license") != "proprietary").alias("grants")
     return (
-        words.select("path", "words", *own)
-        .select("path", F.array_max(F.array(*scored)).alias("best"))
-        .where(F.col("best.cosine") >= least_cosine)
+        named.unionByName(tagged)
+        .where("license is not null")
         .groupBy("path")
-        .agg(F.max("best").alias("best"))
-        .select("path", "best.license", "best.cosine")
+        .agg(F.max(F.struct(grants, "cosine", "license")).alias("best"), F.max(F.col("license") == "BSD-3-Clause").alias("third_clause"))
+        .select(
+            "path",
+            # Both BSD licences begin alike; the third clause follows on a later line.
+            F.when(F.col("third_clause") & (F.col("best.license") == "BSD-2-Clause"), "BSD-3-Clause").otherwise(F.col("best.license")).alias("license"),
+            "best.cosine",
+        )
     )
 
 

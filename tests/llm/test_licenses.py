@@ -85,3 +85,35 @@ def test_a_notice_counts_among_other_words_on_its_line(spark):
     found = {r.path: (r.license, r.cosine) for r in scan_licenses(files).where("license is not null").collect()}
     assert {p: name for p, (name, _) in found.items()} == {"mit": "MIT", "owner": "proprietary", "long": "Apache-2.0"}
     assert all(cosine > 0.99 for _, cosine in found.values())
+
+
+def test_relatives_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation, either version {} of the License, or"
+    bsd = "Copyright (c) 2020, Foo. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    notices = {
+        "Licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "Python 3 module licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        gnu.format("", 3): "GPL-3.0",
+        gnu.format("Lesser ", 2.1): "LGPL-2.1",
+        gnu.format("Affero ", 3).replace("\n", "\n# "): "AGPL-3.0",
+        "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007": "LGPL-3.0",
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-ND 2.5": "CC-BY-ND-2.5",
+        "Licensed under CC BY 3.0": "CC-BY-3.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0",
+        "This code is not released under the MIT License": None,
+        "It isn't licensed under the Apache License, Version 2.0. Released under the MIT License": "MIT",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause)": "GPL-2.0-only OR BSD-3-Clause",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that": "ISC",
+        "Mozilla Public License Version 1.1": "MPL-1.1",
+        bsd: "BSD-2-Clause",
+        f"{bsd}\n\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote": "BSD-3-Clause",
+    }
+    others = spark.range(3000).selectExpr("concat('f', id) path", "concat('and the is in of for be it this to with or any as by must not ', id) text")
+    files = others.unionByName(spark.createDataFrame([(str(i), t) for i, t in enumerate(notices)], "path string, text string"))
+    found = {r.path: r.license for r in scan_licenses(files).where("path not like 'f%'").collect()}
+    assert {t: found[str(i)] for i, t in enumerate(notices)} == notices
