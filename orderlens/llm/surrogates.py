@@ -39,19 +39,36 @@ NAME_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеёиоуыэюя", "бв
 ENDINGS = ("ова", "ева", "ина", "ов", "ев", "ин")
 
 CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯЁ](?:\w|['’-](?!s\b)(?=\w))+"
-PERSON = re.compile(
-    rf"(?P<title>{'|'.join(map(re.escape, TITLES))})\s+(?P<called>{CAPITAL})(?:\s+(?P<family>{CAPITAL}))?"
-    rf"|(?P<given>{'|'.join(GROUP_OF)})\s+(?P<surname>{CAPITAL})"
-)
 EMAIL = re.compile(r"(?<![\w.+%-])[\w.+%-]+@(?:[\w-]+\.)+[A-Za-z]{2,}")
+
+# What only people are said to do, and what comes before a person's name, whatever the name is.
+BEFORE_NAME = (
+    "my name is|dear|sincerely,|regards,|author:|name:|from:|ich heiße|mein Name ist|me llamo|mi nombre es|je m'appelle|mon nom est|меня зовут"
+).split("|")
+AFTER_NAME = "was born|is married|lives in|wohnt in|wurde geboren|vive en|nació|habite à|est née?|родил(?:ся|ась)|живёт в"
+# Words before a given name that make it a place, and capitals that begin no name of a person.
+PLACE = ("St. ", "St ", "Saint ", "Saint-", "San ", "Santa ", "São ", "Sankt ", "Port ", "Fort ", "Lake ", "Mount ")
+NO_NAME = "St|Saint|San|Santa|Port|Fort|Lake|Mount|New|The|All|Our|Sir|Madam|Customer|Hiring|Support|Sales|Team"
+FULL_NAME = rf"(?<!\w)(?!(?:{NO_NAME})\b)({CAPITAL}) ({CAPITAL})"
+
+# All groups are names. The first condition passes over most of a text quickly.
+PEOPLE = re.compile(
+    rf"(?=[A-ZÀ-ÖØ-ÞА-ЯЁ])(?<![^\W_])(?:(?:{'|'.join(map(re.escape, TITLES))})\s+({CAPITAL})(?:\s+({CAPITAL}))?"
+    rf"|{''.join(f'(?<!{re.escape(p)})' for p in PLACE)}({'|'.join(GROUP_OF)})\s+({CAPITAL})"
+    rf"|(?:{'|'.join(rf'(?<=(?i:{re.escape(cue)})\s)' for cue in BEFORE_NAME)}){FULL_NAME}"
+    rf"|{FULL_NAME}(?= (?:{AFTER_NAME})\b| ?[<(]{EMAIL.pattern}[>)]))"
+)
+# Access keys, whose prefix tells who issued them.
+ACCESS_KEY = re.compile(r"(?:AKIA(?=[0-9A-Z]{16}(?!\w))|gh[pousr]_(?=\w{36})|sk-(?=\w{20}))\w+")
+PREFIX = re.compile("AKIA|gh[pousr]_|sk-")
 NUMBERS = re.compile(
     r"(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w))"
     r"|(?P<card>(?<![\w+.-])[3-6]\d{3}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}(?![\w-]))"
-    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)"
+    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:(?! (?:\d{1,3}\.){3}\d)[ .-]?\d{2,4}){2,4}(?!\w)"
     r"|(?<![\w+])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
-    r"|(?P<secret>(?<!\w)(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{36,}|sk-\w{20,})(?!\w))"
+    rf"|(?P<secret>(?<!\w){ACCESS_KEY.pattern}(?!\w))"
 )
 
 # Words that a secret follows, in any case. The nouns are everyday words too: a bare word after
@@ -145,6 +162,24 @@ def _card(value: str, key: bytes) -> str:
     return re.sub(r"\d", lambda _: next(digits), value)
 
 
+def _iban(value: str, key: bytes) -> str:
+    """The country stays, and so does whether the check digits are right."""
+    plain = value.replace(" ", "")
+    country, rest = plain[:2], plain[2:]
+
+    def check(account: str) -> str:
+        number = "".join(str(int(c, 36)) for c in f"{account}{country}00")
+        return f"{98 - int(number) % 97:02d}"
+
+    if check(rest[2:]) == rest[:2]:
+        account = _same_shape(rest[2:], key, "iban" + country)
+        new = check(account) + account
+    else:
+        new = _same_shape(rest, key, "iban" + country, lambda other: check(other[2:]) != other[:2])
+    characters = iter(country + new)
+    return re.sub(r"\w", lambda _: next(characters), value)
+
+
 def _phone(value: str, key: bytes) -> str:
     """The country code and the punctuation stay."""
     code = re.match(r"\+(?:\d{1,3}(?=\D)|\d)|", value)[0]
@@ -193,28 +228,29 @@ def _surname(name: str, key: bytes) -> str:
 
 
 def _secret(value: str, key: bytes) -> str:
-    """Hexadecimal numbers in capitals get the surrogate of their lower-case spelling, in capitals."""
+    """Access keys keep their prefix.
+
+    Hexadecimal numbers in capitals get the surrogate of their lower-case
+    spelling, in capitals.
+    """
+    if ACCESS_KEY.fullmatch(value):
+        prefix = PREFIX.match(value)[0]
+        return prefix + _secret(value[len(prefix) :], key)
 
     def capital_hexadecimal(text: str) -> bool:
         return text.isupper() and _is_hexadecimal(text.lower())
 
     if capital_hexadecimal(value):
         return _same_shape(value.lower(), key, "secret").upper()
-    return _same_shape(value, key, "secret", lambda new: not capital_hexadecimal(new))
+    return _same_shape(value, key, "secret", lambda new: not capital_hexadecimal(new) and not ACCESS_KEY.fullmatch(new))
 
 
-SHAPED = {"email": _email, "card": _card, "phone": _phone, "ip": _ip, "secret": _secret}
+SHAPED = {"email": _email, "card": _card, "phone": _phone, "ip": _ip, "iban": _iban, "secret": _secret}
 
 
 def _people(text: str, key: bytes) -> dict[str, str]:
     """The surrogate of each name in the text that belongs to a full name or follows a title."""
-    found = {
-        name
-        for m in PERSON.finditer(text)
-        if not (m.start() and text[m.start() - 1].isalnum())
-        for name in m.group("called", "family", "given", "surname")
-        if name
-    }
+    found = {name for m in PEOPLE.finditer(text) for name in m.groups() if name}
     return {name: _given(name, key) if name in GROUP_OF else _surname(name, key) for name in found}
 
 
@@ -262,8 +298,12 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """docs with personal data in `text` replaced, and a column `replaced` with the kind of each replacement.
 
     Finds email addresses, phone, card, bank account and social security
-    numbers, IP addresses, passwords and access keys, and people named in
-    full or with a title, whose later mentions by one name change alike.
+    numbers, IP addresses, passwords and access keys, and people, whose later
+    mentions by one name change alike.  People are found by a title, by a
+    common given name before a surname, or by a full name of any kind that
+    stands where only people do: after "My name is", before "was born", or
+    next to its email address.  Given names that are not in GIVEN_NAMES keep
+    their script and shape, but not their gender.
     Surrogates depend on the value and `key`, so mentions of one entity agree
     across documents, and two entities never get the same surrogate.
 
