@@ -171,29 +171,32 @@ def notice_scores(
         shared = mass(lambda w: (w["before"] < start) & w["term"].isin(terms))
         return shared / (F.lit(norm) * F.sqrt(mass(lambda w: w["before"] < start)))
 
-    def best_stretch(own: Column, terms: list[str], norm: float, longest: int) -> Column:
-        """own: the words of the line that the template has too."""
+    def match(n: int, start: Column, length: Column, whole: bool) -> Column:
+        name, terms, norm, _ = vectors[n]
+        score = cosine(F.slice("words", start + 1, length), start, terms, norm)
+        fields = {"cosine": score, "license": F.lit(name), "start": start, "length": length, "whole": F.lit(whole)}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
+
+    def best_stretch(n: int) -> Column:
+        own, longest = F.col(f"own_{n}"), vectors[n][3]
 
         def from_word(first: Column, i: Column) -> Column:
             near = F.filter(F.slice(own, i + 1, F.lit(longest)), lambda last: last["pos"] < first["pos"] + longest)
-            return F.array_max(F.transform(near, lambda last: scored(first["pos"], last["pos"] - first["pos"] + 1)))
-
-        def scored(start: Column, length: Column) -> Column:
-            return F.struct(
-                cosine(F.slice("words", start + 1, length), start, terms, norm).alias("cosine"), start.alias("start"), length.alias("length")
-            )
+            return F.array_max(F.transform(near, lambda last: match(n, first["pos"], last["pos"] - first["pos"] + 1, False)))
 
         return F.array_max(F.transform(own, from_word))
 
     words = _weighted_words(lines, counts, n_files, weight)
     own = [F.filter("words", lambda w: w["term"].isin(terms)).alias(f"own_{n}") for n, (_, terms, _, _) in enumerate(vectors)]
-    matches = []
-    for n, (name, terms, norm, longest) in enumerate(vectors):
-        stretch = best_stretch(F.col(f"own_{n}"), terms, norm, longest)
-        whole = F.struct(cosine(F.col("words"), F.lit(0), terms, norm).alias("cosine"), F.lit(0).alias("start"), F.size("words").alias("length"))
-        match = F.greatest(whole, F.when(stretch["cosine"] >= least_stretch, stretch))
-        matches.append(F.struct(match["cosine"].alias("cosine"), F.lit(name).alias("license"), match["start"].alias("start"), match["length"].alias("length")))
-    best = words.select("line", "words", *own).select("line", F.array_max(F.array(*matches)).alias("best")).where(F.col("best.cosine") >= least_cosine)
+    matches = [m for n in range(len(vectors)) for m in (match(n, F.lit(0), F.size("words"), True), best_stretch(n))]
+    enough = F.when(F.col("match.whole"), least_cosine).otherwise(max(least_cosine, least_stretch))
+    best = (
+        words.select("line", "words", *own)
+        .select("line", F.explode(F.array(*matches)).alias("match"))
+        .where(F.col("match.cosine") >= enough)
+        .groupBy("line")
+        .agg(F.max("match").alias("best"))
+    )
 
     start = F.greatest(F.col("best.start") - BEFORE, F.lit(0))
     near = F.slice(F.concat("terms", "next"), start + 1, F.col("best.start") + F.col("best.length") + AFTER - start)
