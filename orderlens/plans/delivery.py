@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import band, half_up_mean, haversine_km, whole_days
 from orderlens.operators import extremes, is_open, latest_orders, top_k
 from orderlens.plans.geography import customer_orders
+from orderlens.plans.money import state_totals
 from orderlens.operators.latest import CURRENT_ORDERS_CTE
 from orderlens.plans.places import ZIP_CENTROIDS_SQL, zip_centroids
 
@@ -41,22 +42,20 @@ FROM shop_orders WHERE order_status = 'delivered'
 
 
 def freight_extremes(
-    customers: DataFrame, orders: DataFrame, order_items: DataFrame, k: int = 5
+    customers: DataFrame, orders: DataFrame, order_items: DataFrame, k: int = 5, totals: DataFrame | None = None
 ) -> DataFrame:
     """The k states with the lowest and the k with the highest mean item freight.
 
     The mean is unrounded, over item rows of the fan-out join; an exact
     decimal sum divided by the count, so it does not depend on row order.
-    Sorted by type ('high' first) then mean.
+    Sorted by type ('high' first) then mean.  `totals` are the state_totals of
+    freight_value, if they are at hand.
     """
-    j = customer_orders(customers, orders, "order_id").join(
-        order_items.select("order_id", "freight_value"), "order_id"
-    )
+    if totals is None:
+        totals = state_totals(customers, orders, order_items, "freight_value")
     # One row per state, ranked from both ends: materialise it once.
-    means = j.groupBy("customer_state").agg(
-        F.try_divide(F.sum(F.col("freight_value").cast("decimal(18,2)")).cast("double"), F.count("freight_value"))
-        .cast("double")
-        .alias("avg_freight")
+    means = totals.select(
+        "customer_state", F.try_divide(F.col("total").cast("double"), F.col("n")).cast("double").alias("avg_freight")
     ).checkpoint(eager=True)
     return extremes(means, "avg_freight", "customer_state", k, "high", "low").orderBy(
         F.col("type").asc(), F.col("avg_freight").asc_nulls_last(), F.col("customer_state").asc_nulls_last()
@@ -78,14 +77,16 @@ SELECT * FROM (SELECT * FROM hi UNION ALL SELECT * FROM lo) ORDER BY type, avg_f
 """
 
 
-def delivery_time_extremes(customers: DataFrame, orders: DataFrame, k: int = 5) -> DataFrame:
+def delivery_time_extremes(
+    customers: DataFrame, orders: DataFrame, k: int = 5, placed: DataFrame | None = None
+) -> DataFrame:
     """The k slowest ('High') and k fastest ('Low') states by mean delivery days.
 
     Days are truncated per order before averaging; rows with no delivery date
     are left out of the mean, which is null when none remain and then ranks
     highest.  Ranked on the exact mean, shown rounded half up to 2 places.
     """
-    j = customer_orders(customers, orders, TS, DELIVERED).select(
+    j = customer_orders(customers, orders, TS, DELIVERED, placed=placed).select(
         "customer_state", whole_days(DELIVERED, TS).alias("d")
     )
     agg = j.groupBy("customer_state").agg(F.sum("d").alias("_s"), F.count("d").alias("_n"))
@@ -117,7 +118,9 @@ SELECT * FROM hi UNION ALL SELECT * FROM lo
 """
 
 
-def promised_days_vs_overall(customers: DataFrame, orders: DataFrame, k: int = 5) -> DataFrame:
+def promised_days_vs_overall(
+    customers: DataFrame, orders: DataFrame, k: int = 5, placed: DataFrame | None = None
+) -> DataFrame:
     """States whose mean promised lead time most exceeds the overall mean.
 
     Promised days are whole days purchase-to-estimate.  The state mean and the
@@ -130,7 +133,7 @@ def promised_days_vs_overall(customers: DataFrame, orders: DataFrame, k: int = 5
         half_up_mean(F.sum(promised), F.count(promised)).alias("m")
     ).scalar()
     per_state = (
-        customer_orders(customers, orders, TS, ESTIMATED)
+        customer_orders(customers, orders, TS, ESTIMATED, placed=placed)
         .select("customer_state", promised.alias("d"))
         .groupBy("customer_state")
         .agg(half_up_mean(F.sum("d"), F.count("d")).alias("m"))

@@ -70,21 +70,26 @@ FROM shop_orders
 
 
 def customer_coverage(
-    customers: DataFrame, orders: DataFrame, start: str | None = None, end: str | None = None
+    customers: DataFrame,
+    orders: DataFrame,
+    start: str | None = None,
+    end: str | None = None,
+    placed: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct cities and states among customers with at least one order.
 
     An optional half-open window [start, end) on the purchase time restricts
     which orders count; a null time is outside any window.  The semi join
     keeps each customers row at most once, and both counts are distinct, so
-    repeated rows change nothing.
+    repeated rows change nothing.  `placed` is the join of both tables with
+    the customer's city and state, if it is at hand.
     """
-    o = orders.select("customer_id", "order_purchase_timestamp")
+    o = orders.select("customer_id", "order_purchase_timestamp") if placed is None else placed
     if start is not None:
         o = o.where(F.col("order_purchase_timestamp") >= F.lit(start).cast("timestamp_ntz"))
     if end is not None:
         o = o.where(F.col("order_purchase_timestamp") < F.lit(end).cast("timestamp_ntz"))
-    buyers = customers.select("customer_id", "customer_city", "customer_state").join(
+    buyers = o if placed is not None else customers.select("customer_id", "customer_city", "customer_state").join(
         o.select("customer_id"), "customer_id", "left_semi"
     )
     return buyers.agg(

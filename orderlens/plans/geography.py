@@ -10,25 +10,32 @@ from orderlens.functions import month_start
 TS = "order_purchase_timestamp"
 
 
-def customer_orders(customers: DataFrame, orders: DataFrame, *order_cols: str) -> DataFrame:
+def customer_orders(
+    customers: DataFrame, orders: DataFrame, *order_cols: str, placed: DataFrame | None = None
+) -> DataFrame:
     """Inner join of customers and orders on customer_id: every matching pair.
 
     Orders is written first so the customers side is the one Spark may
     broadcast when its runtime size allows; otherwise both sides shuffle on
-    customer_id.  Only the state is taken from customers.
+    customer_id.  Only the state is taken from customers.  A caller with several
+    analyses of the same tables joins them once and passes that as `placed`.
     """
+    if placed is not None:
+        return placed.select(*order_cols, "customer_state")
     o = orders.select("customer_id", *order_cols)
     c = customers.select("customer_id", "customer_state")
     return o.join(c, "customer_id")
 
 
-def monthly_orders_by_state(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def monthly_orders_by_state(
+    customers: DataFrame, orders: DataFrame, placed: DataFrame | None = None
+) -> DataFrame:
     """Orders per customer state, purchase month and year (not chronological).
 
     Counts joined rows with a non-null order_id; months with no orders have no
     row.  Sorted by state, month, then year, all ascending with nulls last.
     """
-    j = customer_orders(customers, orders, "order_id", TS)
+    j = customer_orders(customers, orders, "order_id", TS, placed=placed)
     return (
         j.groupBy("customer_state", F.month(TS).alias("month"), F.year(TS).alias("year"))
         .agg(F.count("order_id").alias("no_of_orders"))

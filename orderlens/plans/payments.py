@@ -15,16 +15,14 @@ TS = "order_purchase_timestamp"
 def monthly_orders_by_payment_type(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Distinct orders per purchase year, month and payment type.
 
-    The join keys are reduced to distinct (order_id, time) and
-    (order_id, payment_type) pairs first, so repeated rows never travel
-    through the shuffle; the distinct count then runs on small groups.
+    Payments are reduced to distinct (order_id, payment_type) pairs first, so
+    the join gives an order row at most one row per type, however often its
+    payments repeat.  Order rows go straight into the join, where a distinct
+    step would move them twice; the distinct count drops their repeats.
     """
-    o = orders.select("order_id", TS).where(F.col("order_id").isNotNull()).distinct()
+    o = orders.select("order_id", F.year(TS).alias("year"), F.month(TS).alias("month"))
     p = payments.select("order_id", "payment_type").where(F.col("order_id").isNotNull()).distinct()
-    j = o.join(p, "order_id")
-    return j.groupBy(
-        F.year(TS).alias("year"), F.month(TS).alias("month"), "payment_type"
-    ).agg(F.count_distinct("order_id").alias("total"))
+    return o.join(p, "order_id").groupBy("year", "month", "payment_type").agg(F.count_distinct("order_id").alias("total"))
 
 
 MONTHLY_ORDERS_BY_PAYMENT_TYPE_SQL = """

@@ -16,23 +16,38 @@ from orderlens.sources import read_table, table_path
 from orderlens.sources.tables import write_tables_concurrently
 
 # The seventeen core analyses with default parameters, in reading order,
-# each from the tables it needs.
+# each from the tables it needs.  What several of them need is joined once:
+# `placed` and `freight` (see with_shared_joins).
 CORE_ANALYSES: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
     "column_profile": lambda t: exploration.column_profile(t["customers"], "customers"),
     "order_time_range": lambda t: exploration.order_time_range(t["shop_orders"]),
-    "customer_coverage": lambda t: exploration.customer_coverage(t["customers"], t["shop_orders"]),
+    "customer_coverage": lambda t: exploration.customer_coverage(
+        t["customers"], t["shop_orders"], placed=t["placed"]
+    ),
     "orders_by_year": lambda t: trends.orders_by_year(t["shop_orders"]),
     "orders_by_month": lambda t: trends.orders_by_month(t["shop_orders"]),
     "orders_by_daypart": lambda t: trends.orders_by_daypart(t["shop_orders"]),
-    "monthly_orders_by_state": lambda t: geography.monthly_orders_by_state(t["customers"], t["shop_orders"]),
+    "monthly_orders_by_state": lambda t: geography.monthly_orders_by_state(
+        t["customers"], t["shop_orders"], placed=t["placed"]
+    ),
     "customers_by_state": lambda t: geography.customers_by_state(t["customers"]),
     "payment_growth": lambda t: money.payment_growth(t["shop_orders"], t["payments"]),
-    "payments_by_state": lambda t: money.payments_by_state(t["customers"], t["shop_orders"], t["payments"]),
-    "freight_by_state": lambda t: money.freight_by_state(t["customers"], t["shop_orders"], t["order_items"]),
+    "payments_by_state": lambda t: money.payments_by_state(
+        t["customers"], t["shop_orders"], t["payments"], placed=t["placed"]
+    ),
+    "freight_by_state": lambda t: money.freight_by_state(
+        t["customers"], t["shop_orders"], t["order_items"], totals=t["freight"]
+    ),
     "delivery_times": lambda t: delivery.delivery_times(t["shop_orders"]),
-    "freight_extremes": lambda t: delivery.freight_extremes(t["customers"], t["shop_orders"], t["order_items"]),
-    "delivery_time_extremes": lambda t: delivery.delivery_time_extremes(t["customers"], t["shop_orders"]),
-    "promised_days_vs_overall": lambda t: delivery.promised_days_vs_overall(t["customers"], t["shop_orders"]),
+    "freight_extremes": lambda t: delivery.freight_extremes(
+        t["customers"], t["shop_orders"], t["order_items"], totals=t["freight"]
+    ),
+    "delivery_time_extremes": lambda t: delivery.delivery_time_extremes(
+        t["customers"], t["shop_orders"], placed=t["placed"]
+    ),
+    "promised_days_vs_overall": lambda t: delivery.promised_days_vs_overall(
+        t["customers"], t["shop_orders"], placed=t["placed"]
+    ),
     "monthly_orders_by_payment_type": lambda t: payments.monthly_orders_by_payment_type(
         t["shop_orders"], t["payments"]
     ),
@@ -40,6 +55,23 @@ CORE_ANALYSES: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
 }
 
 
+def with_shared_joins(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Add what several analyses start from, so that each join moves its tables once.
+
+    `placed` holds every matching pair of order and customer, `freight` the
+    freight totals per customer state.
+    """
+    customers, orders, items = tables["customers"], tables["shop_orders"], tables["order_items"]
+    placed = (
+        orders.select("customer_id", "order_id", delivery.TS, delivery.DELIVERED, delivery.ESTIMATED)
+        .join(customers.select("customer_id", "customer_city", "customer_state"), "customer_id")
+        .drop("customer_id")
+        .checkpoint()
+    )
+    freight = money.state_totals(customers, orders, items, "freight_value", placed).checkpoint()
+    return tables | {"placed": placed, "freight": freight}
+
+
 def analysis_report(spark: SparkSession, dataset_dir: str, out_dir: str) -> DataFrame:
     """Run the core analyses and store each result as its own table.
 
@@ -48,6 +80,7 @@ def analysis_report(spark: SparkSession, dataset_dir: str, out_dir: str) -> Data
     count of the stored table (counted from Parquet metadata where possible).
     """
     tables = {t: read_table(spark, dataset_dir, t) for t in ("customers", "shop_orders", "order_items", "payments")}
+    tables = with_shared_joins(tables)
     plans = {name: build(tables) for name, build in CORE_ANALYSES.items()}
     write_tables_concurrently({name: (df, os.path.join(out_dir, name)) for name, df in plans.items()})
     counts = [
