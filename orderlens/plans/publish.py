@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import drop_exact_repeats, latest_orders
@@ -26,6 +27,8 @@ KEYS = {
 }
 # The table that each reference must be found in.
 PARENTS = {key[0]: table for table, key in KEYS.items() if len(key) == 1}
+# Lists of keys up to this length are sent whole to every task.
+BROADCAST_ROWS = 500_000
 
 
 def merge_repeats(df: DataFrame, table: str) -> DataFrame:
@@ -35,26 +38,57 @@ def merge_repeats(df: DataFrame, table: str) -> DataFrame:
     return latest_orders(df).unionByName(drop_exact_repeats(df.where("order_id IS NULL")))
 
 
-def with_reasons(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
-    """Add `reason`, the rules that a row breaks, or null for a sound row.
+def small_side(df: DataFrame) -> DataFrame:
+    """Store `df`, and have joins broadcast it if it is small.
 
-    parents holds the kept rows of the tables that this one refers to.  Keys
-    are counted with an aggregate and looked up with joins, so rows that
-    share a key are never gathered in one task.
+    Its size is known only once it is computed; a join planned before that
+    would move the large table too.
     """
-    key, columns = KEYS[table], rows.columns
+    df = df.checkpoint()
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def merge_shared(raw: DataFrame, table: str) -> DataFrame:
+    """merge_repeats(raw), with `_repeated` set on rows whose key another row left has too.
+
+    A row alone with its key has no repeat, so only rows that share a key or
+    lack one are compared as a whole.  Keys are counted with an aggregate and
+    looked up with joins, so rows that share a key are never gathered in one
+    task.
+    """
+    key = KEYS[table]
+    if not key:
+        return merge_repeats(raw, table).withColumn("_repeated", F.lit(None).cast("boolean"))
+
+    def more_than_one(rows: DataFrame, flag: str) -> DataFrame:
+        counts = rows.dropna(subset=key).groupBy(*key).count()
+        return small_side(counts.where("count > 1").select(*key, F.lit(True).alias(flag)))
+
+    marked = raw.join(more_than_one(raw, "_shared"), key, "left").select(*raw.columns, "_shared")
+    compare = F.col("_shared").isNotNull() | reduce(Column.__or__, [F.col(k).isNull() for k in key])
+    merged = merge_repeats(marked.where(compare).drop("_shared"), table).checkpoint()
+    merged = merged.join(more_than_one(merged, "_repeated"), key, "left").select(*raw.columns, "_repeated")
+    return marked.where(~compare).select(*raw.columns, F.lit(None).cast("boolean").alias("_repeated")).unionByName(merged)
+
+
+def judge(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """The merged rows of a table with `reason`, the rules that a row breaks, or null for a sound row.
+
+    parents holds the kept rows of the tables that this one refers to.  Only
+    key columns meet there; the rows themselves are joined with the keys that
+    were not found.
+    """
+    key = KEYS[table]
+    rows = merge_shared(raw, table)
     reasons = [F.when(F.col(k).isNull(), f"null {k}") for k in key]
-    if key:
-        repeated = rows.groupBy(*key).count().where("count > 1").select(*key, F.lit(True).alias("_repeated"))
-        rows = rows.join(repeated, key, "left")
-        reasons.append(F.when(F.col("_repeated"), f"repeated {', '.join(key)}"))
+    reasons.append(F.when(F.col("_repeated"), f"repeated {', '.join(key)}"))
     for column, parent in PARENTS.items():
-        if column in columns and parent != table:
-            known = parents[parent].select(column, F.lit(True).alias(f"_known_{column}"))
-            rows = rows.join(known, column, "left")
-            reasons.append(F.when(F.col(column).isNotNull() & F.col(f"_known_{column}").isNull(), f"unknown {column}"))
-    reason = F.nullif(F.concat_ws("; ", *reasons), F.lit("")) if reasons else F.lit(None).cast("string")
-    return rows.select(*columns, reason.alias("reason"))
+        if column in raw.columns and parent != table:
+            used = raw.select(column).dropna().distinct()
+            unknown = small_side(used.join(parents[parent].select(column), column, "left_anti"))
+            rows = rows.join(unknown.withColumn(f"_unknown_{column}", F.lit(True)), column, "left")
+            reasons.append(F.when(F.col(f"_unknown_{column}"), f"unknown {column}"))
+    return rows.select(*raw.columns, F.nullif(F.concat_ws("; ", *reasons), F.lit("")).alias("reason"))
 
 
 def publish_clean_tables(spark: SparkSession, dataset_dir: str, out_dir: str) -> DataFrame:
@@ -69,7 +103,7 @@ def publish_clean_tables(spark: SparkSession, dataset_dir: str, out_dir: str) ->
     counts, kept, writes = [], {}, {}
     for table in KEYS:  # parents come before the tables that refer to them
         raw = read_table(spark, dataset_dir, table)
-        judged = with_reasons(merge_repeats(raw, table), table, kept).checkpoint()
+        judged = judge(raw, table, kept).checkpoint()
         broken = judged.where("reason IS NOT NULL")
         kept[table] = judged.where("reason IS NULL").drop("reason")
         counts += [(table, "rows_in", raw), (table, "quarantined", broken), (table, "kept", kept[table])]
